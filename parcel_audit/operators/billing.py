@@ -211,7 +211,12 @@ def package_billing(
         .filter(F.col("billed_line_count") > 0)
     )
     cols = billing_columns(F.col("point")["dest_address_type"], F.col("point")["is_dest_address_cass_validated"])
-    return merged.select("tracking_id", *[expr.alias(name) for name, expr in cols.items()])
+    return merged.select(
+        "tracking_id",
+        *[expr.alias(name) for name, expr in cols.items()],
+        "max_billed_weight_lbs",
+        "first_delivery_timestamp",
+    )
 
 
 def attach_invoice_fees(lines: DataFrame, rollup: DataFrame) -> DataFrame:
