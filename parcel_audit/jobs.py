@@ -735,3 +735,42 @@ def fuel_week_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def invoice_size_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.invoice_size_estimate(staged_inputs(spark, source_dir).lines)
+
+
+# ---- streaming -----------------------------------------------------------------------
+
+
+def incremental_reaudit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reconciliation kept current while invoice and fee lines stream in; final state after draining."""
+    from parcel_audit.streaming.reaudit import run_incremental_reaudit
+
+    cfg = AuditConfig.from_spark_conf(spark)
+    table = run_incremental_reaudit(
+        spark,
+        source_dir,
+        run_dir(spark, "incremental_reaudit"),
+        read_sources(spark, source_dir),
+        load_contract(spark, source_dir),
+        cfg,
+    )
+    return table.select(
+        "tracking_id", "billed_line_count", "anomaly_codes", "total_recoverable_usd", "audit_status", "dispute_priority"
+    )
+
+
+def duplicate_collision_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate-billing alerts maintained from the streamed invoice feeds."""
+    from parcel_audit.streaming.alerts import run_duplicate_collision_stream
+
+    return run_duplicate_collision_stream(
+        spark, source_dir, run_dir(spark, "duplicate_collision_stream"), AuditConfig.from_spark_conf(spark)
+    )
+
+
+def awaiting_invoice_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Backlog of scanned packages no invoice line has billed, maintained from streams."""
+    from parcel_audit.streaming.alerts import run_awaiting_invoice_stream
+
+    return run_awaiting_invoice_stream(
+        spark, source_dir, run_dir(spark, "awaiting_invoice_stream"), AuditConfig.from_spark_conf(spark)
+    )
