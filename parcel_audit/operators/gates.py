@@ -16,6 +16,21 @@ from parcel_audit.functions.columns import dec, false_if_null, round2, zero_if_n
 
 MICROS_PER_HUNDREDTH_HOUR = 36_000_000
 
+# Fee findings of the primary invoice as billed; the gates below restate them
+# with NULL (no invoice line) as false and 0. The billed values are read under
+# this prefix so the restated columns can keep the plain names.
+BILLED_PREFIX = "billed_"
+BILLED_FEE_FINDINGS = (
+    "is_unauthorized_residential_fee",
+    "unauthorized_residential_fee_usd",
+    "is_unauthorized_address_correction_fee",
+    "unauthorized_address_correction_fee_usd",
+)
+
+
+def _billed(name: str) -> Column:
+    return F.col(BILLED_PREFIX + name)
+
 
 def _c(name: str) -> Column:
     return F.col(name)
@@ -51,8 +66,8 @@ def gate_fuel_surcharge(cfg: AuditConfig) -> dict[str, Column]:
 def gate_residential_fee() -> dict[str, Column]:
     """Gate 3: unauthorized residential fee on the primary invoice."""
     return {
-        "is_unauthorized_residential_fee": false_if_null(_c("is_unauthorized_residential_fee")),
-        "unauthorized_residential_fee_usd": zero_if_null("unauthorized_residential_fee_usd"),
+        "is_unauthorized_residential_fee": false_if_null(_billed("is_unauthorized_residential_fee")),
+        "unauthorized_residential_fee_usd": zero_if_null(_billed("unauthorized_residential_fee_usd")),
     }
 
 
@@ -60,10 +75,10 @@ def gate_address_correction_fee() -> dict[str, Column]:
     """Gate 3: unauthorized address-correction fee on the primary invoice."""
     return {
         "is_unauthorized_address_correction_fee": false_if_null(
-            _c("is_unauthorized_address_correction_fee")
+            _billed("is_unauthorized_address_correction_fee")
         ),
         "unauthorized_address_correction_fee_usd": zero_if_null(
-            "unauthorized_address_correction_fee_usd"
+            _billed("unauthorized_address_correction_fee_usd")
         ),
     }
 
@@ -72,8 +87,8 @@ def gate_other_fees() -> dict[str, Column]:
     """Gate 3: unauthorized fees beyond residential and address correction."""
     rest = (
         zero_if_null("unauthorized_accessorial_usd")
-        - zero_if_null("unauthorized_residential_fee_usd")
-        - zero_if_null("unauthorized_address_correction_fee_usd")
+        - zero_if_null(_billed("unauthorized_residential_fee_usd"))
+        - zero_if_null(_billed("unauthorized_address_correction_fee_usd"))
     )
     return {
         "unauthorized_other_accessorial_usd": round2(rest),

@@ -20,10 +20,18 @@ CENT = "0.01"
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Bag union of many frames, paired up as a balanced tree.
+
+    Each union is analysed when it is built, so joining the parts pairwise
+    keeps the analysis work near n log n instead of n squared.
+    """
+    level = list(parts)
+    while len(level) > 1:
+        level = [
+            level[i].unionByName(level[i + 1]) if i + 1 < len(level) else level[i]
+            for i in range(0, len(level), 2)
+        ]
+    return level[0]
 
 
 def check_not_null(df: DataFrame, relation: str, columns: list[str]) -> DataFrame:

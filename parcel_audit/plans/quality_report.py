@@ -181,23 +181,72 @@ def _sum_rows(df: DataFrame, col: str) -> DataFrame:
 
 
 def relation_checks(relation: str, df: DataFrame) -> list[DataFrame]:
+    """All declared column checks of one relation in two passes.
+
+    NULL counts and accepted-value failures (distinct offending values) come
+    from one aggregate over the relation; every unique column is checked by one
+    grouped count over (column, value) pairs, so a relation costs one shuffle
+    however many unique columns it declares.
+    """
     unique, not_null, accepted = DECLARED[relation]
     parts = []
-    nulls = quality.check_not_null(df, relation, unique + not_null)
+    aggregates = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in unique + not_null]
+    for column, values in accepted.items():
+        bad = F.when(
+            F.col(column).isNotNull() & ~F.col(column).cast("string").isin(values), F.col(column).cast("string")
+        )
+        aggregates.append(F.size(F.collect_set(bad)).alias(f"accepted:{column}"))
+    counts = df.agg(*aggregates)
+    checks = [("not_null", c, f"null:{c}") for c in unique + not_null]
+    checks += [("accepted_values", c, f"accepted:{c}") for c in accepted]
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(kind).alias("check_type"),
+                F.lit(column).alias("column_name"),
+                F.col(f"`{alias}`").cast("long").alias("failures"),
+            )
+            for kind, column, alias in checks
+        ]
+    )
     parts.append(
-        nulls.select(
-            F.concat_ws(".", F.lit("not_null"), F.col("relation"), F.col("column_name")).alias("check_name"),
-            F.lit("not_null").alias("check_type"),
-            "relation",
+        counts.select(F.inline(pairs)).select(
+            F.concat_ws(".", F.col("check_type"), F.lit(relation), F.col("column_name")).alias("check_name"),
+            "check_type",
+            F.lit(relation).alias("relation"),
             "column_name",
-            F.col("null_rows").alias("failures"),
+            "failures",
         )
     )
-    for column in unique:
-        parts.append(_row("unique", relation, column, _count(quality.check_unique(df, relation, column))))
-    for column, values in accepted.items():
-        bad = quality.check_accepted_values(df, relation, column, values)
-        parts.append(_row("accepted_values", relation, column, _count(bad)))
+    if unique:
+        values = df.select(
+            F.explode(
+                F.array(
+                    *[
+                        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                        for c in unique
+                    ]
+                )
+            ).alias("v")
+        ).select("v.*")
+        repeated = (
+            values.filter(F.col("value").isNotNull())
+            .groupBy("column_name", "value")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .filter(F.col("n") > 1)
+            .groupBy("column_name")
+            .agg(F.count(F.lit(1)).alias("repeated"))
+        )
+        declared = df.sparkSession.createDataFrame([(c,) for c in unique], "column_name string")
+        parts.append(
+            declared.join(F.broadcast(repeated), "column_name", "left").select(
+                F.concat_ws(".", F.lit("unique"), F.lit(relation), F.col("column_name")).alias("check_name"),
+                F.lit("unique").alias("check_type"),
+                F.lit(relation).alias("relation"),
+                "column_name",
+                F.coalesce(F.col("repeated"), F.lit(0)).cast("long").alias("failures"),
+            )
+        )
     return parts
 
 

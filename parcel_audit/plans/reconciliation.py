@@ -212,7 +212,7 @@ def _merge_billing(packages: DataFrame, st: Staged) -> DataFrame:
     ]
     out += [scan[c].alias(c) for c in scan_fields if c not in ("tracking_id", "package_id")]
     # The billed line's own carrier and ZIP must not shadow the scanned ones.
-    renamed = {"dest_zip": "billed_dest_zip"}
+    renamed = {"dest_zip": "billed_dest_zip", **{c: gates.BILLED_PREFIX + c for c in gates.BILLED_FEE_FINDINGS}}
     for name, expr in cols.items():
         out.append(expr.alias(renamed.get(name, name)))
     out.append(F.col("max_billed_weight_lbs"))
@@ -220,18 +220,30 @@ def _merge_billing(packages: DataFrame, st: Staged) -> DataFrame:
     return merged.select(*out)
 
 
+def derived_columns(cfg: AuditConfig) -> dict[str, Column]:
+    """Expected cost, gates, recovery, codes and outcome, in dependency order.
+
+    They are evaluated in one projection: each expression may refer to the
+    names defined before it (lateral column aliases), so the plan is analysed
+    once instead of once per layer.
+    """
+    out: dict[str, Column] = {}
+    out.update(recovery.expected_total_cost())
+    for group in gates.all_gates(cfg):
+        out.update(group)
+    out.update(recovery.attribute_recovery())
+    out.update(recovery.total_variance())
+    out.update(recovery.codes_and_count())
+    out.update(recovery.total_recoverable())
+    out.update(recovery.outcome())
+    return out
+
+
 def reconcile(st: Staged, cfg: AuditConfig) -> DataFrame:
     """All reconciliation columns (the 86 plus working columns), not yet written."""
-    packages = expected_packages(st)
-    df = _merge_billing(packages, st)
-    df = df.withColumns(recovery.expected_total_cost())
-    for group in gates.all_gates(cfg):
-        df = df.withColumns(group)
-    df = df.withColumns(recovery.attribute_recovery())
-    df = df.withColumns(recovery.total_variance())
-    df = df.withColumns(recovery.codes_and_count())
-    df = df.withColumns(recovery.total_recoverable())
-    df = df.withColumns(recovery.outcome())
+    merged = _merge_billing(expected_packages(st), st)
+    derived = derived_columns(cfg)
+    df = merged.select("*", *[expr.alias(name) for name, expr in derived.items()])
     return df.select(
         *[F.col(n).cast(t).alias(n) for n, t in RECONCILIATION_SCHEMA + EXTRA_COLUMNS]
     )
