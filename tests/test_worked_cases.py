@@ -109,3 +109,17 @@ def test_repeated_tracking_id_fails_the_job(spark):
     df = recon_plan.shipment_reconciliation(doubled, contract, AuditConfig())
     with pytest.raises(Exception, match="tracking_id repeats"):
         df.collect()
+
+
+def test_hot_key_numbering_matches_window(spark, data_root):
+    from parcel_audit import jobs
+    from parcel_audit.operators import billing
+
+    lines = jobs.staged_inputs(spark, f"{data_root}/sf0.001").lines
+    keys = ["tracking_id", "invoice_received_at", "invoice_date", "source_channel", "invoice_number",
+            "invoice_line_id", "billing_sequence"]
+    plain = sorted(map(tuple, billing.sequence_billing(lines).select(keys).collect()))
+    # every id with more than one line takes the split path
+    split = billing.sequence_billing(lines, hot_key_lines=1)
+    assert sorted(map(tuple, split.select(keys).collect())) == plain
+    assert split.count() == lines.count()
