@@ -77,3 +77,23 @@ def test_timestamps_are_zone_free(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
     assert isinstance(before[0][1], (datetime.datetime, type(None)))
+
+
+COMPONENT_JOBS = {
+    "rollup_fees": jobs.rollup_fees,
+    "select_primary_line": jobs.select_primary_line,
+    "rollup_shipment_billing": jobs.rollup_shipment_billing,
+    "check_invoice_arithmetic": jobs.check_invoice_arithmetic,
+    "fee_code_audit": jobs.fee_code_audit,
+}
+
+
+@pytest.mark.parametrize("name", sorted(COMPONENT_JOBS))
+def test_component_matches_sql(spark, sf001, name):
+    expected = _oracle(sf001, name)
+    got = COMPONENT_JOBS[name](spark, sf001).toPandas()
+    cols = list(expected.columns)
+    assert set(cols) <= set(got.columns)
+    a = sorted(tuple(map(str, map(_value, r))) for r in expected[cols].astype(object).itertuples(index=False))
+    b = sorted(tuple(map(str, map(_value, r))) for r in got[cols].astype(object).itertuples(index=False))
+    assert a == b
