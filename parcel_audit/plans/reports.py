@@ -226,3 +226,25 @@ def invoice_size_estimate(lines: DataFrame) -> DataFrame:
 
 def rule_fees(fees: DataFrame, tariff: DataFrame, scans: DataFrame) -> DataFrame:
     return fee_ops.authorize_fees(fees, tariff, scans)
+
+
+def late_delivery_by_lane(recon: DataFrame) -> DataFrame:
+    """Late guaranteed deliveries and refunds per origin warehouse, destination ZIP3 and service.
+
+    Over invoiced, refund-eligible shipments: how many were billed, how many
+    missed the guarantee plus grace, the refund dollars, and the average hours
+    late of the late ones, so the lanes where the carrier misses commitments
+    stand out.
+    """
+    late = F.col("is_sla_delivery_failure")
+    return (
+        recon.filter(F.col("has_carrier_invoice") & F.col("is_gsr_eligible"))
+        .withColumn("dest_zip3", F.substring(F.col("dest_zip"), 1, 3))
+        .groupBy("origin_warehouse", "dest_zip3", "service_level")
+        .agg(
+            F.count(F.lit(1)).alias("eligible_shipments"),
+            _count_true(late).alias("late_shipments"),
+            zero_if_null(F.sum(F.when(late, F.col("gsr_refund_usd"))), schemas.TOTAL).alias("refund_usd"),
+            F.avg(F.when(late, F.col("delivery_variance_hours"))).cast(schemas.AMOUNT).alias("avg_hours_late"),
+        )
+    )
