@@ -7,6 +7,7 @@ fails the job instead of being converted or turned into NULLs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,24 +86,30 @@ class Contract:
         return [(f.name, getattr(self, f.name)) for f in fields(self)]
 
 
+def _read_all(spark: SparkSession, location: str, tables: dict[str, StructType]) -> dict[str, DataFrame]:
+    """Read several tables; their stored schemas are checked concurrently (footers only)."""
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(read_table, spark, location, name, schema) for name, schema in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def read_sources(spark: SparkSession, location: str) -> Sources:
     """Read the four raw feeds in full with their explicit schemas."""
-    return Sources(
-        **{name: read_table(spark, location, name, schema) for name, schema in schemas.FEEDS.items()}
-    )
+    return Sources(**_read_all(spark, location, schemas.FEEDS))
 
 
 def load_contract(spark: SparkSession, location: str, fmt: str = "parquet") -> Contract:
     """Load the six contract tables with pinned types, from Parquet or header CSV files."""
-    tables = {}
-    for name, schema in schemas.CONTRACT_TABLES.items():
-        if fmt == "parquet":
-            tables[name] = read_table(spark, location, name, schema)
-        elif fmt == "csv":
-            tables[name] = read_csv_table(spark, f"{location.rstrip('/')}/{name}.csv", name, schema)
-        else:
-            raise ValueError(f"unsupported contract format {fmt!r}")
-    return Contract(**tables)
+    if fmt == "parquet":
+        return Contract(**_read_all(spark, location, schemas.CONTRACT_TABLES))
+    if fmt == "csv":
+        return Contract(
+            **{
+                name: read_csv_table(spark, f"{location.rstrip('/')}/{name}.csv", name, schema)
+                for name, schema in schemas.CONTRACT_TABLES.items()
+            }
+        )
+    raise ValueError(f"unsupported contract format {fmt!r}")
 
 
 def feed_row_counts(sources: Sources) -> DataFrame:
