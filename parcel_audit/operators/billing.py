@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcel_audit import schemas
-from parcel_audit.functions.columns import LIST_SEPARATOR, joined_sorted, round2, zero_if_null
+from parcel_audit.functions.columns import joined_sorted, round2, zero_if_null
 from parcel_audit.operators import fees as fee_ops
 
 # Sort keys of billing order, each ascending with NULLs last.

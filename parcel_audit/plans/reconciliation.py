@@ -24,11 +24,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcel_audit import schemas
 from parcel_audit.config import AuditConfig
 from parcel_audit.operators import billing, fees as fee_ops, gates, recovery, staging
 from parcel_audit.operators.rating import (
-    CONTRACT_EXPECTATION_COLUMNS,
     PHYSICAL_TRUTH_COLUMNS,
     ContractLookups,
     contract_expectations,
@@ -256,11 +254,3 @@ def reconciliation_table(df: DataFrame) -> DataFrame:
 
 def shipment_reconciliation(sources: Sources, contract: Contract, cfg: AuditConfig) -> DataFrame:
     return reconciliation_table(reconcile(stage(sources, contract, cfg), cfg))
-
-
-def cast_columns(df: DataFrame, spec: list[tuple[str, str]]) -> DataFrame:
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in spec])
-
-
-def money(c: str | Column) -> Column:
-    return (F.col(c) if isinstance(c, str) else c).cast(schemas.AMOUNT)
