@@ -14,14 +14,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from parcel_audit import schemas
 from parcel_audit.config import AuditConfig
 from parcel_audit.operators import staging
 from parcel_audit.plans import reconciliation as recon_plan
 from parcel_audit.sources.tables import Contract, Sources
-from parcel_audit.streaming.tables import read_table, stream_feed, upsert, write_table
+from parcel_audit.streaming.tables import (
+    BUCKET,
+    DEFAULT_BUCKETS,
+    bucket_of,
+    read_table,
+    stream_feed,
+    upsert,
+    write_table,
+)
 
 LEDGER_BATCH = "batch_id"
 
@@ -31,15 +39,20 @@ def _empty(spark: SparkSession, like: DataFrame) -> DataFrame:
 
 
 def _ledger_schema(df: DataFrame) -> StructType:
-    return StructType(list(df.schema.fields) + [StructField(LEDGER_BATCH, LongType())])
+    return StructType(
+        list(df.schema.fields)
+        + [StructField(BUCKET, IntegerType()), StructField(LEDGER_BATCH, LongType())]
+    )
 
 
 def _append_to_ledger(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one batch's lines under (key bucket, batch id); a replayed batch rewrites its own folders."""
     (
-        df.withColumn(LEDGER_BATCH, F.lit(batch_id).cast("long"))
+        df.withColumn(BUCKET, bucket_of("tracking_id", DEFAULT_BUCKETS))
+        .withColumn(LEDGER_BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LEDGER_BATCH)
+        .partitionBy(BUCKET, LEDGER_BATCH)
         .parquet(path)
     )
 
@@ -61,9 +74,25 @@ def run_incremental_reaudit(
     fee_schema = _ledger_schema(no_fees)
 
     def reaudit(touched: DataFrame) -> None:
-        """Recompute the rows of the touched tracking ids from the ledger and upsert them."""
-        ledger_lines = spark.read.schema(line_schema).parquet(lines_path).drop(LEDGER_BATCH)
-        ledger_fees = spark.read.schema(fee_schema).parquet(fees_path).drop(LEDGER_BATCH)
+        """Recompute the rows of the touched tracking ids from the ledger and upsert them.
+
+        Only the ledger buckets of the touched ids are read (partition pruning).
+        """
+        touched = touched.checkpoint(eager=True)
+        buckets = [
+            r[BUCKET] for r in touched.select(bucket_of("tracking_id", DEFAULT_BUCKETS).alias(BUCKET)).distinct().collect()
+        ]
+
+        def history(path: str, schema: StructType) -> DataFrame:
+            return (
+                spark.read.schema(schema)
+                .parquet(path)
+                .filter(F.col(BUCKET).isin(buckets))
+                .drop(BUCKET, LEDGER_BATCH)
+            )
+
+        ledger_lines = history(lines_path, line_schema)
+        ledger_fees = history(fees_path, fee_schema)
         staged = recon_plan.Staged(
             scans=base.scans.join(touched, "tracking_id", "left_semi"),
             edi=base.edi,
