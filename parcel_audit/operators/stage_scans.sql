@@ -1,0 +1,33 @@
+-- Staged warehouse scans in plain SQL (DuckDB dialect): trimmed keys and codes,
+-- exact decimal measures, ZIP3 prefixes and scan date.
+SELECT
+    trim(package_id) AS package_id,
+    upper(replace(tracking_id, ' ', '')) AS tracking_id,
+    coalesce(upper(trim(carrier_code)), 'KWK') AS carrier_code,
+    upper(trim(service_level)) AS service_level,
+    actual_scale_weight::DECIMAL(10, 2) AS actual_scale_weight_lbs,
+    package_length_in::DECIMAL(10, 2) AS package_length_in,
+    package_width_in::DECIMAL(10, 2) AS package_width_in,
+    package_height_in::DECIMAL(10, 2) AS package_height_in,
+    -- exact product of the raw dimensions in thousandths, rounded half away from zero to hundredths
+    CASE WHEN package_length_in IS NULL OR package_width_in IS NULL OR package_height_in IS NULL THEN NULL
+         ELSE (sign(p) * ((2 * abs(p) + 10000000) // 20000000))::DECIMAL(18, 0) * 0.01
+    END::DECIMAL(14, 2) AS package_volume_cuin,
+    upper(trim(origin_warehouse)) AS origin_warehouse,
+    trim(origin_zip) AS origin_zip,
+    left(trim(origin_zip), 3) AS origin_zip3,
+    trim(dest_zip) AS dest_zip,
+    left(trim(dest_zip), 3) AS dest_zip3,
+    upper(trim(dest_address_type)) AS dest_address_type,
+    coalesce(dest_address_cass_validated, false) AS is_dest_address_cass_validated,
+    scan_timestamp,
+    scan_timestamp::DATE AS scan_date,
+    dock_departure_timestamp,
+    expected_cost::DECIMAL(12, 2) AS legacy_expected_cost_usd
+FROM (
+    SELECT *,
+        (package_length_in * 1000)::HUGEINT * (package_width_in * 1000)::HUGEINT
+            * (package_height_in * 1000)::HUGEINT AS p
+    FROM wms_package_scans
+)
+WHERE tracking_id IS NOT NULL

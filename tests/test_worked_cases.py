@@ -123,3 +123,17 @@ def test_hot_key_numbering_matches_window(spark, data_root):
     split = billing.sequence_billing(lines, hot_key_lines=1)
     assert sorted(map(tuple, split.select(keys).collect())) == plain
     assert split.count() == lines.count()
+
+
+def test_repeated_anomaly_id_writes_nothing(spark, recon):
+    import os
+    import tempfile
+
+    from parcel_audit.sources import marts
+
+    claims = anomaly_plan.attach_claim_context(recon)
+    doubled = claims.unionByName(claims.filter(F.col("tracking_id") == "C05"))
+    target = os.path.join(tempfile.mkdtemp(prefix="parcel-audit-claims-"), "anomalies")
+    with pytest.raises(marts.DuplicateKey):
+        marts.write_anomalies(doubled, target)
+    assert not os.path.exists(target)
