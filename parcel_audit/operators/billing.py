@@ -96,10 +96,13 @@ def sequence_billing(lines: DataFrame, hot_key_lines: int = HOT_KEY_LINES) -> Da
     if hot_keys <= HOT_KEY_BROADCAST_LIMIT:
         hot = F.broadcast(hot)
     cold = lines.join(hot, "tracking_id", "left_anti").withColumn("billing_sequence", F.row_number().over(w))
+    # The slices are checkpointed so both branches below see the same ones,
+    # even if a lost executor forces the range shuffle to be recomputed.
     sliced = (
         lines.join(hot, "tracking_id", "left_semi")
         .repartitionByRange(F.col("tracking_id"), *_billing_order())
         .withColumn("_slice", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     local = sliced.withColumn(
         "_local",
