@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from parcel_audit import schemas
 from parcel_audit.functions.columns import joined_sorted, round2, zero_if_null
 from parcel_audit.operators import fees as fee_ops
+from parcel_audit.session import work_dir
 
 # Sort keys of billing order, each ascending with NULLs last.
 BILLING_ORDER = [
@@ -95,6 +96,7 @@ def sequence_billing(lines: DataFrame, hot_key_lines: int = HOT_KEY_LINES) -> Da
         return lines.withColumn("billing_sequence", F.row_number().over(w))
     if hot_keys <= HOT_KEY_BROADCAST_LIMIT:
         hot = F.broadcast(hot)
+    work_dir(lines.sparkSession)
     cold = lines.join(hot, "tracking_id", "left_anti").withColumn("billing_sequence", F.row_number().over(w))
     # The slices are checkpointed so both branches below see the same ones,
     # even if a lost executor forces the range shuffle to be recomputed.

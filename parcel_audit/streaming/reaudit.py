@@ -20,6 +20,7 @@ from parcel_audit import schemas
 from parcel_audit.config import AuditConfig
 from parcel_audit.operators import staging
 from parcel_audit.plans import reconciliation as recon_plan
+from parcel_audit.session import work_dir
 from parcel_audit.sources.tables import Contract, Sources
 from parcel_audit.streaming.tables import (
     BUCKET,
@@ -78,6 +79,7 @@ def run_incremental_reaudit(
 
         Only the ledger buckets of the touched ids are read (partition pruning).
         """
+        work_dir(spark)
         touched = touched.checkpoint(eager=True)
         buckets = [
             r[BUCKET] for r in touched.select(bucket_of("tracking_id", DEFAULT_BUCKETS).alias(BUCKET)).distinct().collect()

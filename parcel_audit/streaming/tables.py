@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from parcel_audit.session import work_dir
+
 BUCKET = "key_bucket"
 DEFAULT_BUCKETS = 64
 
@@ -97,6 +99,7 @@ def upsert(
         merged = kept.unionByName(fresh)
     else:
         merged = fresh
+    work_dir(spark)
     merged = merged.checkpoint(eager=True)
     (
         merged.write.mode("overwrite")
