@@ -66,5 +66,9 @@ def text(c: str | Column) -> Column:
 
 
 def joined_sorted(values: Column) -> Column:
-    """Distinct values of an array in ascending binary order, joined by the separator."""
-    return F.array_join(F.array_sort(F.array_distinct(values)), LIST_SEPARATOR)
+    """Distinct non-NULL values of an array in ascending binary order, joined by the separator.
+
+    NULL when there is no value, as a string aggregate over no rows would give.
+    """
+    distinct = F.array_sort(F.array_distinct(F.array_compact(values)))
+    return F.when(F.size(distinct) > 0, F.array_join(distinct, LIST_SEPARATOR))
