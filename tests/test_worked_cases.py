@@ -137,3 +137,13 @@ def test_repeated_anomaly_id_writes_nothing(spark, recon):
     with pytest.raises(marts.DuplicateKey):
         marts.write_anomalies(doubled, target)
     assert not os.path.exists(target)
+
+
+def test_row_order_does_not_change_values(spark, rows):
+    from parcel_audit.sources.tables import Sources
+
+    sources, contract = build(spark)
+    shuffled = Sources(*[df.repartition(3).orderBy(F.rand(11)) for _, df in sources.items()])
+    again = recon_plan.reconcile(recon_plan.stage(shuffled, contract, AuditConfig()), AuditConfig())
+    other = {r["tracking_id"]: r for r in again.collect()}
+    assert other == rows
