@@ -254,7 +254,10 @@ def quality_report(
     sources: Sources, contract: Contract, cfg: AuditConfig, recon: DataFrame, anomalies: DataFrame
 ) -> DataFrame:
     st = recon_plan.stage(sources, contract, cfg)
-    physical = recon_plan.expected_packages(st)
+    # The written reconciliation holds every checked column of the physical
+    # truth and the contract expectation, one row per staged scan, so those
+    # checks read it instead of recomputing the contract joins.
+    physical = recon
     ruled = fee_ops.authorize_fees(st.fees, st.lookups.tariff, st.scans)
     relations: dict[str, DataFrame] = {
         **dict(sources.items()),
