@@ -1,6 +1,8 @@
 """Stream inputs and key-addressed state tables for the streaming audit jobs.
 
-A maintained table is Parquet partitioned by a hash bucket of its key. An
+A maintained table is Parquet partitioned by a hash bucket of its key, each
+bucket written by one task (rows are shuffled by bucket, which spreads evenly
+because a maintained table holds one row per key). An
 upsert rewrites only the buckets its keys fall in (dynamic partition
 overwrite), so a micro-batch touching few keys rewrites a small part of the
 table. The new bucket contents are checkpointed to the session's checkpoint
@@ -61,6 +63,7 @@ def write_table(df: DataFrame, path: str, key: str, buckets: int = DEFAULT_BUCKE
     """Replace the whole table, bucketed by key."""
     (
         df.withColumn(BUCKET, bucket_of(key, buckets))
+        .repartition(BUCKET)
         .write.mode("overwrite")
         .partitionBy(BUCKET)
         .parquet(path)
@@ -102,7 +105,8 @@ def upsert(
     work_dir(spark)
     merged = merged.checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)
