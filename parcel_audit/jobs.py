@@ -733,6 +733,10 @@ def fuel_week_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.fuel_week_audit(_recon(spark, source_dir))
 
 
+def base_rate_drift_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.base_rate_drift_by_week(_recon(spark, source_dir))
+
+
 def late_delivery_by_lane(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_delivery_by_lane(_recon(spark, source_dir))
 

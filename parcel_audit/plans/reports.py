@@ -248,3 +248,27 @@ def late_delivery_by_lane(recon: DataFrame) -> DataFrame:
             F.avg(F.when(late, F.col("delivery_variance_hours"))).cast(schemas.AMOUNT).alias("avg_hours_late"),
         )
     )
+
+
+def base_rate_drift_by_week(recon: DataFrame) -> DataFrame:
+    """Billed against contract base rate per purchased service, derived zone and invoice week.
+
+    Over invoiced, rated shipments, grouped by the Monday of the primary invoice
+    date: billed and contract base dollars, their difference, and how many
+    primary lines were billed above the rate card at all. A rise that starts on
+    one week across many zones is the mark of a rate increase applied early.
+    """
+    since_monday = (F.dayofweek("primary_invoice_date") + F.lit(5)) % F.lit(7)
+    diff = F.col("billed_base_rate_usd") - F.col("contract_base_rate_usd")
+    return (
+        recon.filter(F.col("has_carrier_invoice") & F.col("has_rate_card_match"))
+        .withColumn("invoice_week_start", F.date_sub(F.col("primary_invoice_date"), since_monday))
+        .groupBy("service_level", "zone", "invoice_week_start")
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            zero_if_null(_sum("billed_base_rate_usd"), schemas.TOTAL).alias("billed_base_usd"),
+            zero_if_null(_sum("contract_base_rate_usd"), schemas.TOTAL).alias("contract_base_usd"),
+            zero_if_null(F.sum(diff).cast(schemas.TOTAL), schemas.TOTAL).alias("base_variance_usd"),
+            _count_true(diff > 0).alias("billed_above_card"),
+        )
+    )

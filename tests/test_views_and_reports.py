@@ -50,3 +50,13 @@ def test_weight_quantiles_rank_within_tolerance(spark, sf001):
         for q, got in ((0.5, r["p50_lbs"]), (0.9, r["p90_lbs"]), (0.99, r["p99_lbs"])):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(0.01 * n, 1)
+
+
+def test_base_rate_drift_totals(spark, sf001):
+    recon = jobs.reconciliation_rows(spark, sf001).filter("has_carrier_invoice and has_rate_card_match")
+    drift = jobs.base_rate_drift_by_week(spark, sf001)
+    assert drift.agg(F.sum("shipments")).collect()[0][0] == recon.count()
+    above = recon.filter("billed_base_rate_usd > contract_base_rate_usd").count()
+    assert drift.agg(F.sum("billed_above_card")).collect()[0][0] == above
+    weekdays = {r[0] for r in drift.select(F.dayofweek("invoice_week_start")).distinct().collect()}
+    assert weekdays <= {2}
