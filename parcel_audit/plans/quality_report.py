@@ -4,8 +4,8 @@ One output row per check, passing ones included: (check_name, check_type,
 relation, column_name, failures, passed). Failure counts follow the usual
 meaning of each check type: rows for not_null and relationships, offending
 distinct values for unique and accepted_values, offending rows for the five
-accounting assertions. Only counts reach the driver's result; every check runs
-as a distributed job, and the NULL counts of one relation share a single pass.
+accounting assertions. Only the counts are returned; every check runs as a
+distributed job, and the NULL counts of one relation share a single pass.
 """
 
 from __future__ import annotations
