@@ -48,6 +48,7 @@ def test_tolerances_move_flags_not_dollars(spark):
 
 def test_rate_card_overlaps_found(spark):
     y0, mid, y1 = date(2026, 1, 1), date(2026, 6, 30), date(2026, 12, 31)
+    # made-up rate card in which the 5 lb tier overlaps
     rows = [
         ("KWK", "GROUND", 4, 1, 5, Decimal("13.00"), y0, y1),
         ("KWK", "GROUND", 4, 5, 8, Decimal("15.00"), y0, mid),

@@ -34,6 +34,7 @@ def test_type_mismatch_fails(spark):
 
 def test_csv_contract_fails_on_bad_value(spark):
     folder = tempfile.mkdtemp(prefix="parcel-audit-csv-")
+    # made-up contract rows for the test
     good = {
         "contract_terms": "carrier_code,contract_id,dim_divisor,effective_date,expiration_date,billing_currency\n"
         "KWK,C-2026,139,2026-01-01,2026-12-31,USD\n",
