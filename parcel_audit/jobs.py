@@ -53,14 +53,15 @@ def build_reconciliation(
     """Write the reconciliation table at table_path (replacing it) and return it as stored."""
     rows = recon_plan.reconciliation_table(reconciliation_rows(spark, source_dir, cfg))
     marts.write_reconciliation(rows, table_path)
-    return marts.read_written(spark, table_path, recon_plan.RECONCILIATION_COLUMNS)
+    return marts.read_written(spark, table_path, rows.schema)
 
 
 def build_anomalies(spark: SparkSession, reconciliation_path: str, table_path: str) -> DataFrame:
     """Write the anomalies table from the written reconciliation table and return it as stored."""
-    recon = marts.read_written(spark, reconciliation_path, recon_plan.RECONCILIATION_COLUMNS)
-    marts.write_anomalies(anomaly_plan.billing_anomalies(recon), table_path)
-    return marts.read_written(spark, table_path, anomaly_plan.ANOMALY_COLUMNS)
+    recon = marts.read_written(spark, reconciliation_path, recon_plan.reconciliation_schema())
+    anomalies = anomaly_plan.billing_anomalies(recon)
+    marts.write_anomalies(anomalies, table_path)
+    return marts.read_written(spark, table_path, anomalies.schema)
 
 
 def shipment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

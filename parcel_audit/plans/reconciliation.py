@@ -22,6 +22,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 from pyspark.sql import functions as F
 
 from parcel_audit.config import AuditConfig
@@ -127,6 +128,11 @@ RECONCILIATION_SCHEMA: list[tuple[str, str]] = [
 ]
 RECONCILIATION_COLUMNS = [name for name, _ in RECONCILIATION_SCHEMA]
 
+
+def reconciliation_schema() -> StructType:
+    """The written table's schema."""
+    return StructType.fromDDL(", ".join(f"{n} {t}" for n, t in RECONCILIATION_SCHEMA))
+
 # Working columns kept next to the 86 for the component reports.
 EXTRA_COLUMNS: list[tuple[str, str]] = [
     ("origin_zip3", "string"),

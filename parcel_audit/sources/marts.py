@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 class DuplicateKey(RuntimeError):
@@ -42,5 +43,6 @@ def write_anomalies(anomalies: DataFrame, path: str) -> None:
     )
 
 
-def read_written(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(columns)
+def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read an output table back with the schema it was written with (also when it is empty)."""
+    return spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields])

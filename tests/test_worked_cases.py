@@ -147,3 +147,26 @@ def test_row_order_does_not_change_values(spark, rows):
     again = recon_plan.reconcile(recon_plan.stage(shuffled, contract, AuditConfig()), AuditConfig())
     other = {r["tracking_id"]: r for r in again.collect()}
     assert other == rows
+
+
+def test_empty_claims_table_reads_back(spark):
+    import tempfile
+
+    from parcel_audit import jobs
+    from parcel_audit.sources.tables import Sources
+
+    sources, contract = build(spark)
+    clean_only = Sources(
+        sources.wms_package_scans.filter(F.col("tracking_id") == "C01"),
+        sources.edi_invoices.filter(F.col("tracking_id") == "C01"),
+        sources.portal_invoices.filter(F.lit(False)),
+        sources.accessorial_charges.filter(F.lit(False)),
+    )
+    folder = tempfile.mkdtemp(prefix="parcel-audit-empty-")
+    rows = recon_plan.reconciliation_table(recon_plan.reconcile(recon_plan.stage(clean_only, contract, AuditConfig()), AuditConfig()))
+    from parcel_audit.sources import marts
+
+    marts.write_reconciliation(rows, f"{folder}/recon")
+    claims = jobs.build_anomalies(spark, f"{folder}/recon", f"{folder}/claims")
+    assert claims.count() == 0
+    assert "dispute_evidence" in claims.columns
