@@ -92,3 +92,20 @@ def test_backlog_equals_awaiting_packages(spark, drained):
     cols = ["tracking_id", "package_id", "carrier_code", "service_level", "scan_date"]
     assert _rows(results["backlog"], cols) == _rows(batch, cols)
     assert len(results["first_backlog"]) > 0
+
+
+def test_replayed_batch_is_not_doubled(spark, small):
+    from parcel_audit.config import AuditConfig
+    from parcel_audit.operators import staging
+    from parcel_audit.sources.tables import read_sources
+    from parcel_audit.streaming.reaudit import LEDGER_BATCH, _append_to_ledger
+
+    lines = staging.stage_edi_invoices(read_sources(spark, small).edi_invoices, AuditConfig())
+    path = os.path.join(tempfile.mkdtemp(prefix="parcel-audit-ledger-"), "lines")
+    _append_to_ledger(lines, path, 0)
+    _append_to_ledger(lines.limit(5), path, 1)
+    # a restart replays batch 1 with the same rows
+    _append_to_ledger(lines.limit(5), path, 1)
+    stored = spark.read.parquet(path)
+    assert stored.filter(f"{LEDGER_BATCH} = 0").count() == lines.count()
+    assert stored.filter(f"{LEDGER_BATCH} = 1").count() == 5
