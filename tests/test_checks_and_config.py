@@ -2,6 +2,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from audit_cases import build
 from parcel_audit import schemas
@@ -74,3 +75,23 @@ def test_declared_checks_on_built_rows(spark):
     services = quality.check_accepted_values(st.scans, "stage_scans", "service_level", ["GROUND", "NEXT_DAY_AIR"])
     assert services.count() == 0
     assert quality.check_unique(st.scans, "stage_scans", "tracking_id").count() == 0
+
+
+def test_checks_find_planted_faults(spark):
+    sources, contract = build(spark)
+    st = recon_plan.stage(sources, contract, AuditConfig())
+    recon = recon_plan.reconcile(st, AuditConfig())
+    # a repeated key, an unknown service and an altered count, planted for the test
+    repeated = st.scans.unionByName(st.scans.filter("tracking_id = 'C01'"))
+    assert [r["value"] for r in quality.check_unique(repeated, "stage_scans", "tracking_id").collect()] == ["C01"]
+    odd_service = st.scans.withColumn(
+        "service_level",
+        F.when(F.col("tracking_id") == "C03", "HOVERCRAFT").otherwise(F.col("service_level")),
+    )
+    bad = quality.check_accepted_values(odd_service, "stage_scans", "service_level", ["GROUND", "NEXT_DAY_AIR"])
+    assert [(r["value"], r["rows"]) for r in bad.collect()] == [("HOVERCRAFT", 1)]
+    altered = recon.withColumn("anomaly_count", recon["anomaly_count"] + 1)
+    assert quality.check_codes_match_count(altered).count() == recon.count()
+    nulls = {r["column_name"]: r["null_rows"] for r in quality.check_not_null(
+        recon, "shipment_reconciliation", ["contract_base_rate_usd", "tracking_id"]).collect()}
+    assert nulls == {"contract_base_rate_usd": 1, "tracking_id": 0}
