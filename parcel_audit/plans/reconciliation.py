@@ -182,12 +182,14 @@ def _merge_billing(packages: DataFrame, st: Staged) -> DataFrame:
     groups = billing.invoice_groups(
         st.lines, fee_ops.summarize_fee_codes(st.fees, st.lookups.tariff)
     )
-    scan_fields = list(packages.columns)
-    scan_rows = packages.select(
+    # Expressions below are given as SQL text where a plan needs many of them:
+    # each is then built on the JVM side in one call.
+    scan_fields = [c for c in packages.columns if c != "tracking_id"]
+    scan_rows = packages.selectExpr(
         "tracking_id",
-        F.struct(*[F.col(c) for c in scan_fields]).alias("scan"),
+        f"struct({', '.join(scan_fields)}) AS scan",
         *[
-            F.lit(None).cast(f.dataType).alias(f.name)
+            f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}"
             for f in groups.schema.fields
             if f.name != "tracking_id"
         ],
@@ -207,16 +209,9 @@ def _merge_billing(packages: DataFrame, st: Staged) -> DataFrame:
     )
     scan = F.col("scan")
     cols = billing.billing_columns(scan["dest_address_type"], scan["is_dest_address_cass_validated"])
-    out = [
-        # A repeated tracking id fails the job inside the same pass.
-        F.when(F.col("scan_rows") > 1, F.raise_error(F.lit(DUPLICATE_KEY_MESSAGE)))
-        .otherwise(scan["package_id"])
-        .alias("package_id"),
-        F.col("tracking_id"),
-    ]
-    out += [scan[c].alias(c) for c in scan_fields if c not in ("tracking_id", "package_id")]
     # The billed line's own carrier and ZIP must not shadow the scanned ones.
     renamed = {"dest_zip": "billed_dest_zip", **{c: gates.BILLED_PREFIX + c for c in gates.BILLED_FEE_FINDINGS}}
+    out = [F.col("tracking_id"), F.col("scan_rows"), F.col("scan.*")]
     for name, expr in cols.items():
         out.append(expr.alias(renamed.get(name, name)))
     out.append(F.col("max_billed_weight_lbs"))
@@ -248,9 +243,11 @@ def reconcile(st: Staged, cfg: AuditConfig) -> DataFrame:
     merged = _merge_billing(expected_packages(st), st)
     derived = derived_columns(cfg)
     df = merged.select("*", *[expr.alias(name) for name, expr in derived.items()])
-    return df.select(
-        *[F.col(n).cast(t).alias(n) for n, t in RECONCILIATION_SCHEMA + EXTRA_COLUMNS]
-    )
+    typed = {n: f"CAST({n} AS {t})" for n, t in RECONCILIATION_SCHEMA + EXTRA_COLUMNS}
+    # A repeated tracking id fails the job inside the same pass.
+    message = DUPLICATE_KEY_MESSAGE.replace("'", "")
+    typed["package_id"] = f"CASE WHEN scan_rows > 1 THEN raise_error('{message}') ELSE package_id END"
+    return df.selectExpr(*[f"{expr} AS {n}" for n, expr in typed.items()])
 
 
 def reconciliation_table(df: DataFrame) -> DataFrame:
