@@ -190,30 +190,24 @@ def relation_checks(relation: str, df: DataFrame) -> list[DataFrame]:
     """
     unique, not_null, accepted = DECLARED[relation]
     parts = []
-    aggregates = [F.count_if(F.col(c).isNull()).alias(f"null:{c}") for c in unique + not_null]
+    # Built as SQL text: one call per relation instead of several per column.
+    aggregates = [f"count_if({c} IS NULL) AS `null:{c}`" for c in unique + not_null]
     for column, values in accepted.items():
-        bad = F.when(
-            F.col(column).isNotNull() & ~F.col(column).cast("string").isin(values), F.col(column).cast("string")
-        )
-        aggregates.append(F.size(F.collect_set(bad)).alias(f"accepted:{column}"))
-    counts = df.agg(*aggregates)
+        listed = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+        bad = f"CASE WHEN {column} IS NOT NULL AND CAST({column} AS STRING) NOT IN ({listed}) THEN CAST({column} AS STRING) END"
+        aggregates.append(f"size(collect_set({bad})) AS `accepted:{column}`")
+    counts = df.agg(*[F.expr(a) for a in aggregates])
     checks = [("not_null", c, f"null:{c}") for c in unique + not_null]
     checks += [("accepted_values", c, f"accepted:{c}") for c in accepted]
-    pairs = F.array(
-        *[
-            F.struct(
-                F.lit(kind).alias("check_type"),
-                F.lit(column).alias("column_name"),
-                F.col(f"`{alias}`").cast("long").alias("failures"),
-            )
-            for kind, column, alias in checks
-        ]
+    pairs = ", ".join(
+        f"struct('{kind}' AS check_type, '{column}' AS column_name, CAST(`{alias}` AS BIGINT) AS failures)"
+        for kind, column, alias in checks
     )
     parts.append(
-        counts.select(F.inline(pairs)).select(
-            F.concat_ws(".", F.col("check_type"), F.lit(relation), F.col("column_name")).alias("check_name"),
+        counts.selectExpr(f"inline(array({pairs}))").selectExpr(
+            f"concat_ws('.', check_type, '{relation}', column_name) AS check_name",
             "check_type",
-            F.lit(relation).alias("relation"),
+            f"'{relation}' AS relation",
             "column_name",
             "failures",
         )
