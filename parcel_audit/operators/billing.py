@@ -194,12 +194,15 @@ def package_billing_aggregates() -> list[Column]:
     ]
 
 
-def billing_columns(address_type: Column, cass_validated: Column) -> dict[str, Column]:
-    """Billed-reality columns from the package aggregates, ruling the primary invoice's fees."""
+def billing_columns(address_type: str, cass_validated: str) -> dict[str, Column]:
+    """Billed-reality columns from the package aggregates, ruling the primary invoice's fees.
+
+    The delivery point is given as SQL column expressions.
+    """
     p = F.col("primary")
     line = p["line"]
     channels = F.array_distinct(F.flatten(F.col("channel_sets")))
-    ruled = fee_ops.rule_fee_summaries(p["fee_codes"], address_type, cass_validated)
+    ruled = fee_ops.rule_fee_summaries("primary.fee_codes", address_type, cass_validated)
     has_lines = F.coalesce(F.col("billed_line_count"), F.lit(0)) > 0
     all_lines_total = F.col("billed_total_all_lines").cast(schemas.AMOUNT)
     out = {
@@ -262,7 +265,7 @@ def package_billing(
         .agg(*package_billing_aggregates(), F.first("point", ignorenulls=True).alias("point"))
         .filter(F.col("billed_line_count") > 0)
     )
-    cols = billing_columns(F.col("point")["dest_address_type"], F.col("point")["is_dest_address_cass_validated"])
+    cols = billing_columns("point.dest_address_type", "point.is_dest_address_cass_validated")
     return merged.select(
         "tracking_id",
         *[expr.alias(name) for name, expr in cols.items()],

@@ -25,16 +25,22 @@ ADDRESS_CORRECTION_CODE = "ADDRESS_CORRECTION"
 RESIDENTIAL_ADDRESS = "RESIDENTIAL"
 
 
-def is_authorized(rule: Column, address_type: Column, cass_validated: Column) -> Column:
-    """True only when the rule's condition holds; unknown rules and NULL facts give false."""
-    return F.coalesce(
-        F.when(rule == F.lit(RULE_ALWAYS), F.lit(True))
-        .when(rule == F.lit(RULE_RESIDENTIAL), address_type == F.lit(RESIDENTIAL_ADDRESS))
-        .when(rule == F.lit(RULE_NOT_CASS_VALIDATED), ~cass_validated),
-        F.lit(False),
+def is_authorized_sql(rule: str, address_type: str, cass_validated: str) -> str:
+    """The authorization rule as SQL text over the given column expressions.
+
+    True only when the rule's condition holds; unknown rules and NULL facts give false.
+    """
+    return (
+        f"coalesce(CASE WHEN {rule} = '{RULE_ALWAYS}' THEN true "
+        f"WHEN {rule} = '{RULE_RESIDENTIAL}' THEN {address_type} = '{RESIDENTIAL_ADDRESS}' "
+        f"WHEN {rule} = '{RULE_NOT_CASS_VALIDATED}' THEN NOT {cass_validated} END, false)"
     )
 
 
+def is_authorized(rule: str, address_type: str, cass_validated: str) -> Column:
+    return F.expr(is_authorized_sql(rule, address_type, cass_validated))
+
+
 def attach_fee_tariff(fees: DataFrame, tariff: DataFrame) -> DataFrame:
     """Tariff amount and rule of the fee code; unknown codes get NULL for both."""
     return fees.join(tariff, "accessorial_code", "left")
@@ -53,11 +59,7 @@ def authorize_fees(fees: DataFrame, tariff: DataFrame, scans: DataFrame) -> Data
         .transform(lambda d: attach_delivery_point(d, scans))
         .withColumn(
             "is_authorized",
-            is_authorized(
-                F.col("authorization_rule"),
-                F.col("dest_address_type"),
-                F.col("is_dest_address_cass_validated"),
-            ),
+            is_authorized("authorization_rule", "dest_address_type", "is_dest_address_cass_validated"),
         )
     )
 
@@ -116,47 +118,37 @@ def fee_code_struct() -> Column:
     )
 
 
-def rule_fee_summaries(
-    summaries: Column, address_type: Column, cass_validated: Column
-) -> dict[str, Column]:
+def rule_fee_summaries(summaries: str, address_type: str, cass_validated: str) -> dict[str, Column]:
     """Fee columns of one invoice from its per-code summaries and the delivery point.
 
-    An absent or empty summary list gives 0 dollars, false flags and NULL codes,
-    as for an invoice line with no fee lines.
+    Arguments are SQL column expressions. An absent or empty summary list gives
+    0 dollars, false flags and NULL codes, as for an invoice line with no fee lines.
     """
-    items = F.coalesce(summaries, F.array().cast(f"array<{FEE_CODE_SUMMARY}>"))
-
-    def authorized(e: Column) -> Column:
-        return is_authorized(e["rule"], address_type, cass_validated)
-
-    def total(pred) -> Column:
-        chosen = F.filter(items, pred) if pred is not None else items
-        return F.aggregate(
-            chosen,
-            dec("0", "decimal(28,2)"),
-            lambda acc, e: (acc + F.coalesce(e["amount"], dec("0"))).cast("decimal(28,2)"),
-        ).cast(schemas.AMOUNT)
-
-    def unauthorized(e):
-        return ~authorized(e)
-
-    def residential(e):
-        return unauthorized(e) & (e["accessorial_code"] == F.lit(RESIDENTIAL_CODE))
-
-    def correction(e):
-        return unauthorized(e) & (e["accessorial_code"] == F.lit(ADDRESS_CORRECTION_CODE))
+    items = f"coalesce({summaries}, CAST(array() AS array<{FEE_CODE_SUMMARY}>))"
+    authorized = is_authorized_sql("e.rule", address_type, cass_validated)
+    unauthorized = f"NOT {authorized}"
+    residential = f"({unauthorized} AND e.accessorial_code = '{RESIDENTIAL_CODE}')"
+    correction = f"({unauthorized} AND e.accessorial_code = '{ADDRESS_CORRECTION_CODE}')"
+
+    def total(pred: str | None) -> str:
+        chosen = f"filter({items}, e -> {pred})" if pred else items
+        return (
+            f"CAST(aggregate({chosen}, CAST(0 AS DECIMAL(28,2)), "
+            f"(acc, e) -> CAST(acc + coalesce(e.amount, 0) AS DECIMAL(28,2))) AS DECIMAL(18,2))"
+        )
 
-    codes = F.transform(F.filter(items, unauthorized), lambda e: e["accessorial_code"])
-    return {
+    codes = (
+        f"array_sort(array_distinct(array_compact(transform(filter({items}, e -> {unauthorized}), "
+        f"e -> e.accessorial_code))))"
+    )
+    text = {
         "billed_accessorial_usd": total(None),
         "authorized_accessorial_usd": total(authorized),
         "unauthorized_accessorial_usd": total(unauthorized),
-        "is_unauthorized_residential_fee": F.exists(items, residential),
+        "is_unauthorized_residential_fee": f"exists({items}, e -> {residential})",
         "unauthorized_residential_fee_usd": total(residential),
-        "is_unauthorized_address_correction_fee": F.exists(items, correction),
+        "is_unauthorized_address_correction_fee": f"exists({items}, e -> {correction})",
         "unauthorized_address_correction_fee_usd": total(correction),
-        "unauthorized_accessorial_codes": F.when(
-            F.size(F.array_compact(codes)) > 0,
-            F.array_join(F.array_sort(F.array_distinct(F.array_compact(codes))), LIST_SEPARATOR),
-        ),
+        "unauthorized_accessorial_codes": f"CASE WHEN size({codes}) > 0 THEN array_join({codes}, '{LIST_SEPARATOR}') END",
     }
+    return {name: F.expr(expr) for name, expr in text.items()}

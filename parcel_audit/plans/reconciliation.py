@@ -207,8 +207,7 @@ def _merge_billing(packages: DataFrame, st: Staged) -> DataFrame:
         )
         .filter(F.col("scan_rows") > 0)
     )
-    scan = F.col("scan")
-    cols = billing.billing_columns(scan["dest_address_type"], scan["is_dest_address_cass_validated"])
+    cols = billing.billing_columns("scan.dest_address_type", "scan.is_dest_address_cass_validated")
     # The billed line's own carrier and ZIP must not shadow the scanned ones.
     renamed = {"dest_zip": "billed_dest_zip", **{c: gates.BILLED_PREFIX + c for c in gates.BILLED_FEE_FINDINGS}}
     out = [F.col("tracking_id"), F.col("scan_rows"), F.col("scan.*")]
