@@ -7,6 +7,7 @@ session configuration (``parcel_audit.<name>``); unset keys keep the defaults.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, replace
 from decimal import Decimal
 
@@ -31,7 +32,7 @@ class AuditConfig:
     base_rate_variance_tolerance_usd: Decimal = Decimal("0.05")
     fuel_variance_tolerance_usd: Decimal = Decimal("0.25")
     sla_grace_minutes: int = 15
-    audit_carrier_code: str = "KWK"
+    audit_carrier_code: str = "UPS"
 
     def __post_init__(self) -> None:
         for name in (
@@ -61,10 +62,14 @@ class AuditConfig:
 
     @classmethod
     def from_spark_conf(cls, spark: SparkSession) -> "AuditConfig":
-        """Read ``parcel_audit.<parameter>`` keys from the session; unset keys keep defaults."""
+        """Read ``parcel_audit.<parameter>`` keys from the session.
+
+        A key that is unset there is looked up as PARCEL_AUDIT_<PARAMETER> in the
+        environment of the driver; without that the default holds.
+        """
         values: dict[str, object] = {}
         for name in cls.__dataclass_fields__:
-            raw = spark.conf.get(CONF_PREFIX + name, None)
+            raw = spark.conf.get(CONF_PREFIX + name, None) or os.environ.get(f"PARCEL_AUDIT_{name.upper()}")
             if raw is not None and raw != "":
                 values[name] = raw
         return cls.from_mapping(values)

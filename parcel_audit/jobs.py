@@ -9,6 +9,8 @@ as read back from storage.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,10 @@ from parcel_audit.plans import anomalies as anomaly_plan
 from parcel_audit.plans import quality_report as quality_plan
 from parcel_audit.plans import reconciliation as recon_plan
 from parcel_audit.plans import reports
-from parcel_audit.session import run_dir
+from parcel_audit.session import output_dir, state_dir
 from parcel_audit.sources import marts
 from parcel_audit.sources.tables import (
+    Contract,
     contract_row_counts,
     feed_row_counts,
     load_contract,
@@ -33,15 +36,33 @@ def _config(spark: SparkSession, cfg: AuditConfig | None) -> AuditConfig:
     return cfg if cfg is not None else AuditConfig.from_spark_conf(spark)
 
 
+def contract_tables(spark: SparkSession, source_dir: str) -> Contract:
+    """The carrier contract, from ``parcel_audit.contract_dir`` (else the feeds' folder) as
+    ``parcel_audit.contract_format`` (parquet or csv)."""
+    folder = spark.conf.get("parcel_audit.contract_dir", None) or source_dir
+    return load_contract(spark, folder, fmt=spark.conf.get("parcel_audit.contract_format", None) or "parquet")
+
+
 def staged_inputs(spark: SparkSession, source_dir: str, cfg: AuditConfig | None = None) -> recon_plan.Staged:
     cfg = _config(spark, cfg)
-    return recon_plan.stage(read_sources(spark, source_dir), load_contract(spark, source_dir), cfg)
+    return recon_plan.stage(read_sources(spark, source_dir), contract_tables(spark, source_dir), cfg)
 
 
-def reconciliation_rows(spark: SparkSession, source_dir: str, cfg: AuditConfig | None = None) -> DataFrame:
-    """Every reconciliation column (86 plus working columns), computed lazily, not written."""
+def _without_fees(st: recon_plan.Staged) -> recon_plan.Staged:
+    """For results that no fee line can change: the fee feed is then not read."""
+    return replace(st, fees=st.fees.filter(F.lit(False)))
+
+
+def reconciliation_rows(
+    spark: SparkSession, source_dir: str, cfg: AuditConfig | None = None, fees: bool = True
+) -> DataFrame:
+    """Every reconciliation column (86 plus working columns), computed lazily, not written.
+
+    Without ``fees``, the columns that depend on fee lines are those of packages without any.
+    """
     cfg = _config(spark, cfg)
-    return recon_plan.reconcile(staged_inputs(spark, source_dir, cfg), cfg)
+    st = staged_inputs(spark, source_dir, cfg)
+    return recon_plan.reconcile(st if fees else _without_fees(st), cfg)
 
 
 # ---- output tables ------------------------------------------------------------
@@ -52,28 +73,25 @@ def build_reconciliation(
 ) -> DataFrame:
     """Write the reconciliation table at table_path (replacing it) and return it as stored."""
     rows = recon_plan.reconciliation_table(reconciliation_rows(spark, source_dir, cfg))
-    marts.write_reconciliation(rows, table_path)
-    return marts.read_written(spark, table_path, rows.schema)
+    return marts.write_reconciliation(rows, table_path)
 
 
 def build_anomalies(spark: SparkSession, reconciliation_path: str, table_path: str) -> DataFrame:
     """Write the anomalies table from the written reconciliation table and return it as stored."""
     recon = marts.read_written(spark, reconciliation_path, recon_plan.reconciliation_schema())
-    anomalies = anomaly_plan.billing_anomalies(recon)
-    marts.write_anomalies(anomalies, table_path)
-    return marts.read_written(spark, table_path, anomalies.schema)
+    return marts.write_anomalies(anomaly_plan.billing_anomalies(recon), table_path)
 
 
 def shipment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per scanned package: expectation, billed charges, gates, recovery, status, priority."""
-    return build_reconciliation(spark, source_dir, run_dir(spark, "shipment_reconciliation"))
+    return build_reconciliation(spark, source_dir, output_dir(spark, "shipment_reconciliation"))
 
 
 def billing_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per shipment and fired anomaly code, with dollars, evidence and context."""
-    recon_path = run_dir(spark, "shipment_reconciliation")
+    recon_path = output_dir(spark, "shipment_reconciliation")
     build_reconciliation(spark, source_dir, recon_path)
-    return build_anomalies(spark, recon_path, run_dir(spark, "billing_anomalies"))
+    return build_anomalies(spark, recon_path, output_dir(spark, "billing_anomalies"))
 
 
 def audit_with_overrides(
@@ -90,11 +108,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failures per declared data-quality check over every relation of the audit."""
     cfg = AuditConfig.from_spark_conf(spark)
     sources = read_sources(spark, source_dir)
-    contract = load_contract(spark, source_dir)
-    recon_path = run_dir(spark, "shipment_reconciliation")
-    recon = build_reconciliation(spark, source_dir, recon_path, cfg)
-    anomalies = build_anomalies(spark, recon_path, run_dir(spark, "billing_anomalies"))
-    return quality_plan.quality_report(sources, contract, cfg, recon, anomalies)
+    return quality_plan.quality_report(sources, contract_tables(spark, source_dir), cfg)
 
 
 # ---- sources and staging --------------------------------------------------------
@@ -102,7 +116,7 @@ def quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_contract_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of each of the six contract tables, read with pinned types."""
-    return contract_row_counts(load_contract(spark, source_dir))
+    return contract_row_counts(contract_tables(spark, source_dir))
 
 
 def read_source_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -334,14 +348,19 @@ def sequence_billing(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _package_billing(st: recon_plan.Staged) -> DataFrame:
+    return billing.package_billing(st.lines, st.fees, st.lookups.tariff, st.scans)
+
+
 def billed_charges_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billed reality per distinct tracking id among the invoice lines."""
     st = staged_inputs(spark, source_dir)
-    return billing.package_billing(st.lines, st.fees, st.lookups.tariff, st.scans)
+    all_lines = billing.rollup_shipment_billing(_lines_with_fees(st)).select("tracking_id", "unauthorized_accessorial_all_lines_usd")
+    return _package_billing(st).join(all_lines, "tracking_id")
 
 
 def select_primary_line(spark: SparkSession, source_dir: str) -> DataFrame:
-    return billed_charges_job(spark, source_dir).select(
+    return _package_billing(staged_inputs(spark, source_dir)).select(
         "tracking_id",
         "primary_invoice_line_id",
         "primary_invoice_number",
@@ -367,7 +386,7 @@ def rollup_shipment_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def effective_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    return billed_charges_job(spark, source_dir).select(
+    return _package_billing(_without_fees(staged_inputs(spark, source_dir))).select(
         "tracking_id",
         "primary_delivery_timestamp",
         "first_delivery_timestamp",
@@ -378,12 +397,12 @@ def effective_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- reconciliation components -------------------------------------------------------
 
 
-def _recon(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reconciliation_rows(spark, source_dir)
+def _recon(spark: SparkSession, source_dir: str, fees: bool = True) -> DataFrame:
+    return reconciliation_rows(spark, source_dir, fees=fees)
 
 
 def duplicate_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _recon(spark, source_dir).select(
+    return _recon(spark, source_dir, fees=False).select(
         "tracking_id",
         "billed_total_all_lines_usd",
         F.col("billed_total_usd").alias("primary_billed_total_usd"),
@@ -392,7 +411,7 @@ def duplicate_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_spine(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _recon(spark, source_dir).select(
+    return _recon(spark, source_dir, fees=False).select(
         "tracking_id", "package_id", "has_carrier_invoice", "has_rate_card_match", "primary_invoice_number"
     )
 
@@ -408,19 +427,19 @@ def expected_total_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gate_weight_inflation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _recon(spark, source_dir).select(
+    return _recon(spark, source_dir, fees=False).select(
         "tracking_id", "billed_weight_lbs", "billable_weight_expected_lbs", "weight_variance_lbs", "is_weight_inflation"
     )
 
 
 def gate_base_rate(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _recon(spark, source_dir).select(
+    return _recon(spark, source_dir, fees=False).select(
         "tracking_id", "billed_base_rate_usd", "contract_base_rate_usd", "base_rate_variance_usd", "is_base_rate_overcharge"
     )
 
 
 def gate_fuel_surcharge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _recon(spark, source_dir).select(
+    return _recon(spark, source_dir, fees=False).select(
         "tracking_id",
         "billed_fuel_surcharge_usd",
         "expected_fuel_surcharge_usd",
@@ -453,7 +472,7 @@ def gate_other_fees(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gate_duplicate_billing(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _recon(spark, source_dir).select(
+    return _recon(spark, source_dir, fees=False).select(
         "tracking_id",
         "billed_line_count",
         "distinct_invoice_number_count",
@@ -463,7 +482,7 @@ def gate_duplicate_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gate_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _recon(spark, source_dir).select(
+    return _recon(spark, source_dir, fees=False).select(
         "tracking_id",
         "is_gsr_eligible",
         "guaranteed_delivery_timestamp",
@@ -474,7 +493,7 @@ def gate_late_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flag_billing_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _recon(spark, source_dir).select(
+    return _recon(spark, source_dir, fees=False).select(
         "tracking_id",
         "service_level",
         "service_level_billed",
@@ -651,7 +670,7 @@ def check_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
     st = staged_inputs(spark, source_dir)
-    contract = load_contract(spark, source_dir)
+    contract = contract_tables(spark, source_dir)
     return quality.union_all(
         [
             quality.check_relationship(st.fees, "tracking_id", st.scans, "tracking_id"),
@@ -682,7 +701,7 @@ def check_recovery_not_negative(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def check_rate_card_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.check_rate_card_overlaps(load_contract(spark, source_dir).rate_card)
+    return quality.check_rate_card_overlaps(contract_tables(spark, source_dir).rate_card)
 
 
 def orphan_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -702,6 +721,11 @@ def recovery_by_priority(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.recovery_by_priority(_recon(spark, source_dir))
 
 
+def dispute_letter_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The batches of claims that a recovery team files: per invoice, priority and anomaly code."""
+    return reports.dispute_letter_batches(anomaly_plan.attach_claim_context(_recon(spark, source_dir)))
+
+
 def invoice_dispute_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.invoice_dispute_summary(_recon(spark, source_dir))
 
@@ -757,9 +781,9 @@ def incremental_reaudit(spark: SparkSession, source_dir: str) -> DataFrame:
     table = run_incremental_reaudit(
         spark,
         source_dir,
-        run_dir(spark, "incremental_reaudit"),
+        state_dir(spark, "incremental_reaudit", source_dir),
         read_sources(spark, source_dir),
-        load_contract(spark, source_dir),
+        contract_tables(spark, source_dir),
         cfg,
     )
     return table.select(
@@ -772,7 +796,7 @@ def duplicate_collision_stream(spark: SparkSession, source_dir: str) -> DataFram
     from parcel_audit.streaming.alerts import run_duplicate_collision_stream
 
     return run_duplicate_collision_stream(
-        spark, source_dir, run_dir(spark, "duplicate_collision_stream"), AuditConfig.from_spark_conf(spark)
+        spark, source_dir, state_dir(spark, "duplicate_collision_stream", source_dir), AuditConfig.from_spark_conf(spark)
     )
 
 
@@ -781,5 +805,5 @@ def awaiting_invoice_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     from parcel_audit.streaming.alerts import run_awaiting_invoice_stream
 
     return run_awaiting_invoice_stream(
-        spark, source_dir, run_dir(spark, "awaiting_invoice_stream"), AuditConfig.from_spark_conf(spark)
+        spark, source_dir, state_dir(spark, "awaiting_invoice_stream", source_dir), AuditConfig.from_spark_conf(spark)
     )

@@ -68,62 +68,38 @@ def line_struct() -> Column:
     return F.struct(*_order_fields(), *[F.col(c) for c in LINE_VALUES])
 
 
-# Lines per tracking id above which its numbering is split across tasks.
-HOT_KEY_LINES = 1_000_000
-# Most hot keys that are broadcast to pick out their lines; beyond it they are joined by shuffle.
-HOT_KEY_BROADCAST_LIMIT = 100_000
-
-
 def _billing_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in BILLING_ORDER]
 
 
-def sequence_billing(lines: DataFrame, hot_key_lines: int = HOT_KEY_LINES) -> DataFrame:
+def sequence_billing(lines: DataFrame) -> DataFrame:
     """Number each package's lines 1, 2, 3 ... in billing order.
 
-    Ordinary tracking ids are numbered by a window per id. An id with more than
-    ``hot_key_lines`` lines (the blank id, for one) would put all of them in a
-    single task, so those lines are range-partitioned on (id, billing order)
-    instead: each range partition numbers its own slice, and the counts of the
-    earlier slices of the same id, a table of at most ids x partitions rows,
-    give the offset.
+    All lines are range-partitioned on (id, billing order), so an id with very
+    many lines (the blank id, for one) spreads over several slices. Each slice
+    numbers its own lines; the counts of the earlier slices of the same id, a
+    small table, give the offset. The slices are checkpointed, so both readers
+    see the same ones even if a lost executor forces the shuffle to run again.
     """
-    counts = lines.groupBy("tracking_id").agg(F.count(F.lit(1)).alias("_lines"))
-    hot = counts.filter(F.col("_lines") > hot_key_lines).select("tracking_id")
-    hot_keys = hot.count()
-    w = Window.partitionBy("tracking_id").orderBy(*_billing_order())
-    if hot_keys == 0:
-        return lines.withColumn("billing_sequence", F.row_number().over(w))
-    if hot_keys <= HOT_KEY_BROADCAST_LIMIT:
-        hot = F.broadcast(hot)
     work_dir(lines.sparkSession)
-    cold = lines.join(hot, "tracking_id", "left_anti").withColumn("billing_sequence", F.row_number().over(w))
-    # The slices are checkpointed so both branches below see the same ones,
-    # even if a lost executor forces the range shuffle to be recomputed.
     sliced = (
-        lines.join(hot, "tracking_id", "left_semi")
-        .repartitionByRange(F.col("tracking_id"), *_billing_order())
+        lines.repartitionByRange(F.col("tracking_id"), *_billing_order())
         .withColumn("_slice", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    local = sliced.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy("tracking_id", "_slice").orderBy(*_billing_order())),
+    in_slice = Window.partitionBy("tracking_id", "_slice").orderBy(*_billing_order())
+    earlier = Window.partitionBy("tracking_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        sliced.groupBy("tracking_id", "_slice")
+        .agg(F.count(F.lit(1)).alias("_size"))
+        .select("tracking_id", "_slice", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     )
-    slice_sizes = sliced.groupBy("tracking_id", "_slice").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = slice_sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.partitionBy("tracking_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("tracking_id", "_slice", "_offset")
-    numbered = local.join(offsets, ["tracking_id", "_slice"]).withColumn(
-        "billing_sequence", (F.col("_local") + F.col("_offset")).cast("int")
+    return (
+        sliced.withColumn("_local", F.row_number().over(in_slice))
+        .join(offsets, ["tracking_id", "_slice"])
+        .withColumn("billing_sequence", (F.col("_local") + F.col("_offset")).cast("int"))
+        .drop("_slice", "_local", "_offset")
     )
-    return cold.unionByName(numbered.drop("_slice", "_local", "_offset"))
 
 
 def invoice_groups(lines: DataFrame, fee_codes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from parcel_audit import schemas
 from parcel_audit.config import AuditConfig
 from parcel_audit.functions.columns import dec, false_if_null, round2, zero_if_null
 
-MICROS_PER_HUNDREDTH_HOUR = 36_000_000
+SECONDS_PER_HUNDREDTH_HOUR = 36
 
 # Fee findings of the primary invoice as billed; the gates below restate them
 # with NULL (no invoice line) as false and 0. The billed values are read under
@@ -108,11 +108,11 @@ def gate_duplicate_billing() -> dict[str, Column]:
 def hours_between(start: Column, end: Column) -> Column:
     """Signed hours from start to end, exact, rounded half away from zero to 2 places.
 
-    Zone-free timestamps are differenced in microseconds, so no session time
-    zone or daylight-saving rule can move the result.
+    The difference of zone-free timestamps is an interval that no session time
+    zone or daylight-saving rule can move.
     """
-    micros = F.timestamp_diff("MICROSECOND", start, end).cast("decimal(20,0)")
-    hundredths = F.round(micros / F.lit(MICROS_PER_HUNDREDTH_HOUR).cast("decimal(10,0)"), 0)
+    seconds = (end - start).cast("interval second").cast("decimal(20,6)")
+    hundredths = F.round(seconds / F.lit(SECONDS_PER_HUNDREDTH_HOUR).cast("decimal(2,0)"), 0)
     return (hundredths / F.lit(100).cast("decimal(3,0)")).cast(schemas.AMOUNT)
 
 

@@ -34,7 +34,7 @@ def _days(start: str, end: str) -> F.Column:
 class ContractLookups:
     """Equi-join forms of the contract tables, each hinted for broadcast only when small."""
 
-    terms_by_day: DataFrame
+    terms: DataFrame
     zones: DataFrame
     services: DataFrame
     rates_by_pound: DataFrame
@@ -47,8 +47,9 @@ class ContractLookups:
         terms = (
             contract.contract_terms.filter(F.col("effective_date") <= F.col("expiration_date"))
             .select(
-                "carrier_code",
-                _days("effective_date", "expiration_date").alias("scan_date"),
+                F.col("carrier_code").alias("terms_carrier"),
+                F.col("effective_date").alias("terms_from"),
+                F.col("expiration_date").alias("terms_to"),
                 "contract_id",
                 "dim_divisor",
             )
@@ -86,7 +87,7 @@ class ContractLookups:
             "accessorial_code", "contract_amount_usd", "authorization_rule"
         )
         return cls(
-            terms_by_day=broadcast_if_small(terms, sizes["terms_by_day"]),
+            terms=broadcast_if_small(terms, sizes["terms"]),
             zones=broadcast_if_small(zones, sizes["zones"]),
             services=broadcast_if_small(services, sizes["services"]),
             rates_by_pound=broadcast_if_small(rates, sizes["rates_by_pound"]),
@@ -105,9 +106,7 @@ def contract_lookup_sizes(contract: Contract) -> dict[str, int]:
         return F.sum(F.when(F.col(lo) <= F.col(hi), F.col(hi) - F.col(lo) + 1))
 
     parts = [
-        contract.contract_terms.agg(span("effective_date", "expiration_date").alias("n")).select(
-            F.lit("terms_by_day").alias("k"), "n"
-        ),
+        contract.contract_terms.agg(F.count(F.lit(1)).alias("n")).select(F.lit("terms").alias("k"), "n"),
         contract.zone_matrix.agg(F.count(F.lit(1)).alias("n")).select(F.lit("zones").alias("k"), "n"),
         contract.service_levels.agg(F.count(F.lit(1)).alias("n")).select(
             F.lit("services").alias("k"), "n"
@@ -132,8 +131,13 @@ def contract_lookup_sizes(contract: Contract) -> dict[str, int]:
 
 
 def attach_contract_terms(scans: DataFrame, lookups: ContractLookups) -> DataFrame:
-    """Contract in force on the scan date for the same carrier: contract id and divisor."""
-    return scans.join(lookups.terms_by_day, ["carrier_code", "scan_date"], "left")
+    """Contract in force on the scan date for the same carrier: contract id and divisor.
+
+    The dates are a condition on the carrier's few contracts, so a contract
+    without an end date costs no more than any other.
+    """
+    in_force = (F.col("carrier_code") == F.col("terms_carrier")) & F.col("scan_date").between(F.col("terms_from"), F.col("terms_to"))
+    return scans.join(lookups.terms, in_force, "left").drop("terms_carrier", "terms_from", "terms_to")
 
 
 def resolve_zone(scans: DataFrame, lookups: ContractLookups) -> DataFrame:

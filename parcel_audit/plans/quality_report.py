@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from parcel_audit.config import AuditConfig
 from parcel_audit.operators import billing, fees as fee_ops, findings, quality, staging
-from parcel_audit.operators.rating import BASIS_ACTUAL, BASIS_DIMENSIONAL
+from parcel_audit.operators.rating import BASIS_ACTUAL, BASIS_DIMENSIONAL, contract_expectations, physical_truth
 from parcel_audit.operators.recovery import AUDIT_STATUSES, DISPUTE_PRIORITIES
+from parcel_audit.plans import anomalies as anomaly_plan
 from parcel_audit.plans import reconciliation as recon_plan
+from parcel_audit.session import run_dir
 from parcel_audit.sources.tables import Contract, Sources
 
 # Accepted values of the purchased service and the delivery address type.
@@ -180,6 +182,18 @@ def _sum_rows(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.coalesce(F.sum(col), F.lit(0)).alias("failures"))
 
 
+def _by_column(df: DataFrame, check_type: str, relation: str, columns: list[str], counts: DataFrame) -> DataFrame:
+    """One row for each declared column; `counts` has those with failures, and is no longer than the declaration."""
+    declared = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return declared.join(F.broadcast(counts), "column_name", "left").select(
+        F.concat_ws(".", F.lit(check_type), F.lit(relation), F.col("column_name")).alias("check_name"),
+        F.lit(check_type).alias("check_type"),
+        F.lit(relation).alias("relation"),
+        "column_name",
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("failures"),
+    )
+
+
 def relation_checks(relation: str, df: DataFrame) -> list[DataFrame]:
     """All declared column checks of one relation in two passes.
 
@@ -191,14 +205,14 @@ def relation_checks(relation: str, df: DataFrame) -> list[DataFrame]:
     unique, not_null, accepted = DECLARED[relation]
     parts = []
     # Built as SQL text: one call per relation instead of several per column.
+    offending: list[str] = []
     aggregates = [f"count_if({c} IS NULL) AS `null:{c}`" for c in unique + not_null]
     for column, values in accepted.items():
         listed = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
         bad = f"CASE WHEN {column} IS NOT NULL AND CAST({column} AS STRING) NOT IN ({listed}) THEN CAST({column} AS STRING) END"
-        aggregates.append(f"size(collect_set({bad})) AS `accepted:{column}`")
+        offending.append(f"struct('{column}' AS column_name, {bad} AS value)")
     counts = df.agg(*[F.expr(a) for a in aggregates])
     checks = [("not_null", c, f"null:{c}") for c in unique + not_null]
-    checks += [("accepted_values", c, f"accepted:{c}") for c in accepted]
     pairs = ", ".join(
         f"struct('{kind}' AS check_type, '{column}' AS column_name, CAST(`{alias}` AS BIGINT) AS failures)"
         for kind, column, alias in checks
@@ -212,6 +226,9 @@ def relation_checks(relation: str, df: DataFrame) -> list[DataFrame]:
             "failures",
         )
     )
+    if accepted:
+        found = df.selectExpr(f"inline(array({', '.join(offending)}))").filter("value IS NOT NULL").distinct()
+        parts.append(_by_column(df, "accepted_values", relation, list(accepted), found.groupBy("column_name").count()))
     if unique:
         values = df.select(
             F.explode(
@@ -229,29 +246,32 @@ def relation_checks(relation: str, df: DataFrame) -> list[DataFrame]:
             .agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") > 1)
             .groupBy("column_name")
-            .agg(F.count(F.lit(1)).alias("repeated"))
-        )
-        declared = df.sparkSession.createDataFrame([(c,) for c in unique], "column_name string")
-        parts.append(
-            declared.join(F.broadcast(repeated), "column_name", "left").select(
-                F.concat_ws(".", F.lit("unique"), F.lit(relation), F.col("column_name")).alias("check_name"),
-                F.lit("unique").alias("check_type"),
-                F.lit(relation).alias("relation"),
-                "column_name",
-                F.coalesce(F.col("repeated"), F.lit(0)).cast("long").alias("failures"),
-            )
+            .count()
         )
+        parts.append(_by_column(df, "unique", relation, unique, repeated))
     return parts
 
 
-def quality_report(
-    sources: Sources, contract: Contract, cfg: AuditConfig, recon: DataFrame, anomalies: DataFrame
-) -> DataFrame:
+def _saved(df: DataFrame, name: str) -> DataFrame:
+    """Write a relation that several checks read to the shared work folder, once."""
+    path = run_dir(df.sparkSession, f"quality-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def quality_report(sources: Sources, contract: Contract, cfg: AuditConfig) -> DataFrame:
+    """Failures of every declared check.
+
+    A fault is counted and never stops the report: packages scanned twice or
+    priced by two rate tiers show in the uniqueness checks of the scans, the
+    physical truth and the contract expectation, and the output relations are
+    computed with one row for each tracking id.
+    """
     st = recon_plan.stage(sources, contract, cfg)
-    # The written reconciliation holds every checked column of the physical
-    # truth and the contract expectation, one row per staged scan, so those
-    # checks read it instead of recomputing the contract joins.
-    physical = recon
+    truth = physical_truth(st.scans, st.lookups)
+    expected = _saved(contract_expectations(truth, st.lookups), "expectations")
+    recon = _saved(recon_plan.reconciliation_table(recon_plan.reconcile(st, cfg, unique=False)), "reconciliation")
+    anomalies = _saved(anomaly_plan.billing_anomalies(recon), "anomalies")
     ruled = fee_ops.authorize_fees(st.fees, st.lookups.tariff, st.scans)
     relations: dict[str, DataFrame] = {
         **dict(sources.items()),
@@ -261,8 +281,8 @@ def quality_report(
         "stage_portal_invoices": st.portal,
         "unify_invoice_lines": st.lines,
         "stage_fee_lines": st.fees,
-        "package_physical_truth": physical,
-        "contract_expectations": physical,
+        "package_physical_truth": truth,
+        "contract_expectations": expected,
         "rollup_fees": fee_ops.rollup_fees(ruled),
         "billed_charges": billing.package_billing(st.lines, st.fees, st.lookups.tariff, st.scans),
         "shipment_reconciliation": recon,

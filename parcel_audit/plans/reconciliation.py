@@ -147,6 +147,11 @@ EXTRA_COLUMNS: list[tuple[str, str]] = [
 ]
 
 
+_ONE_SCAN = f"""
+    CASE WHEN scan_rows > 1 THEN CAST(raise_error('{DUPLICATE_KEY_MESSAGE}') AS BOOLEAN) ELSE scan_rows = 1 END
+"""
+
+
 @dataclass(frozen=True)
 class Staged:
     """Staged relations of one run, shared by every report built from it."""
@@ -177,8 +182,12 @@ def expected_packages(st: Staged) -> DataFrame:
     return contract_expectations(physical_truth(st.scans, st.lookups), st.lookups)
 
 
-def _merge_billing(packages: DataFrame, st: Staged) -> DataFrame:
-    """Aggregate invoice groups and scan rows per tracking id (one exchange)."""
+def _merge_billing(packages: DataFrame, st: Staged, unique: bool) -> DataFrame:
+    """Aggregate invoice groups and scan rows per tracking id (one exchange).
+
+    With ``unique``, a tracking id scanned twice fails the job. The check is the
+    row filter itself, so no selection of columns can leave it out.
+    """
     groups = billing.invoice_groups(
         st.lines, fee_ops.summarize_fee_codes(st.fees, st.lookups.tariff)
     )
@@ -205,7 +214,7 @@ def _merge_billing(packages: DataFrame, st: Staged) -> DataFrame:
             F.first("scan", ignorenulls=True).alias("scan"),
             *billing.package_billing_aggregates(),
         )
-        .filter(F.col("scan_rows") > 0)
+        .filter(_ONE_SCAN if unique else "scan_rows > 0")
     )
     cols = billing.billing_columns("scan.dest_address_type", "scan.is_dest_address_cass_validated")
     # The billed line's own carrier and ZIP must not shadow the scanned ones.
@@ -237,15 +246,16 @@ def derived_columns(cfg: AuditConfig) -> dict[str, Column]:
     return out
 
 
-def reconcile(st: Staged, cfg: AuditConfig) -> DataFrame:
-    """All reconciliation columns (the 86 plus working columns), not yet written."""
-    merged = _merge_billing(expected_packages(st), st)
+def reconcile(st: Staged, cfg: AuditConfig, unique: bool = True) -> DataFrame:
+    """All reconciliation columns (the 86 plus working columns), not yet written.
+
+    A repeated tracking id fails the job; with ``unique=False``, for reports on
+    faulty data, one of its scans stands for the package.
+    """
+    merged = _merge_billing(expected_packages(st), st, unique)
     derived = derived_columns(cfg)
     df = merged.select("*", *[expr.alias(name) for name, expr in derived.items()])
     typed = {n: f"CAST({n} AS {t})" for n, t in RECONCILIATION_SCHEMA + EXTRA_COLUMNS}
-    # A repeated tracking id fails the job inside the same pass.
-    message = DUPLICATE_KEY_MESSAGE.replace("'", "")
-    typed["package_id"] = f"CASE WHEN scan_rows > 1 THEN raise_error('{message}') ELSE package_id END"
     return df.selectExpr(*[f"{expr} AS {n}" for n, expr in typed.items()])
 
 

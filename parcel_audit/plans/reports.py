@@ -60,6 +60,14 @@ def invoice_dispute_summary(recon: DataFrame) -> DataFrame:
     )
 
 
+def dispute_letter_batches(anomalies: DataFrame) -> DataFrame:
+    """Claims and recoverable dollars per primary invoice number, dispute priority and anomaly code."""
+    return anomalies.groupBy("primary_invoice_number", "dispute_priority", "anomaly_code").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.sum("recoverable_usd").cast("decimal(28,2)").alias("recoverable_usd"),
+    )
+
+
 def weekly_recovery_by_gate(anomalies: DataFrame) -> DataFrame:
     """Claims and recoverable dollars per scan week (Monday start) and anomaly code."""
     # dayofweek: Sunday=1 ... Saturday=7; days since Monday = (dayofweek + 5) % 7.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -39,6 +40,22 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}/run-{uuid.uuid4().hex}"
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """Where an output table or a stream's state stays from run to run.
+
+    ``parcel_audit.output_dir`` names the parent folder; without it, it is the
+    folder in ``spark.checkpoint.dir``, and for a local session without either
+    the session's own work folder.
+    """
+    parent = spark.conf.get("parcel_audit.output_dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(parent or work_dir(spark)).rstrip('/')}/tables/{name}"
+
+
+def state_dir(spark: SparkSession, name: str, source_dir: str) -> str:
+    """The state of one stream over one folder of feeds; a later run over it resumes there."""
+    return f"{output_dir(spark, name)}/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}"
+
+
 def broadcast_if_small(df: DataFrame, rows: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the measured row count is within the limit.
 

@@ -1,17 +1,22 @@
-"""Writing the two output tables.
+"""Writing the output tables so that readers always find a complete one.
 
-Each table is replaced as a whole on every run. A repeated key fails the run
-before the table is touched: the reconciliation checks its key inside the
-write job itself (see the reconciliation plan), the anomalies table with a
-grouped count over the claims before writing.
+A run writes a new version folder. Only when that has succeeded is a row added
+to the table's list of versions, and readers take the last version listed. A
+run that fails leaves the list, and so the previous table, as it was. Earlier
+versions stay on storage until whoever owns the folder removes them.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+VERSION = "number long, folder string"
+
 
 class DuplicateKey(RuntimeError):
     """An output key occurs more than once; nothing was written."""
@@ -23,26 +28,43 @@ def assert_unique(df: DataFrame, key: str) -> None:
         raise DuplicateKey(f"{key} {dup[0][key]!r} occurs {dup[0]['n']} times; nothing is written")
 
 
-def write_reconciliation(recon: DataFrame, path: str) -> None:
-    """Replace the reconciliation table; rows stay sorted by tracking_id within each file."""
-    recon.sortWithinPartitions("tracking_id").write.mode("overwrite").parquet(path)
+def current_version(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """Number and folder of the last complete version; (0, None) before the first."""
+    try:
+        last = spark.read.schema(VERSION).parquet(f"{path}/versions").orderBy(F.desc("number"), "folder").first()
+    except AnalysisException:
+        return 0, None
+    return (last.number, last.folder) if last else (0, None)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write df as the table's new version, make it the current one and return it as stored."""
+    spark = df.sparkSession
+    number, _ = current_version(spark, path)
+    folder = f"{path}/version-{uuid.uuid4().hex}"
+    df.write.partitionBy(*(partition_by or [])).parquet(folder)
+    spark.createDataFrame([(number + 1, folder)], VERSION).coalesce(1).write.mode("append").parquet(f"{path}/versions")
+    return spark.read.schema(df.schema).parquet(folder).select(df.columns)
+
+
+def write_reconciliation(recon: DataFrame, path: str) -> DataFrame:
+    """Replace the reconciliation table; rows are sorted by tracking_id within each file."""
+    return replace_table(recon.sortWithinPartitions("tracking_id"), path)
 
 
-def write_anomalies(anomalies: DataFrame, path: str) -> None:
+def write_anomalies(anomalies: DataFrame, path: str) -> DataFrame:
     """Replace the anomalies table, laid out by anomaly code for per-gate dispute queues.
 
     Each task writes its own file per code it holds; rows are not shuffled by
     code, so one very common code does not land in a single task.
     """
     assert_unique(anomalies, "anomaly_id")
-    (
-        anomalies.sortWithinPartitions("anomaly_code", "tracking_id")
-        .write.mode("overwrite")
-        .partitionBy("anomaly_code")
-        .parquet(path)
-    )
+    return replace_table(anomalies.sortWithinPartitions("anomaly_code", "tracking_id"), path, ["anomaly_code"])
 
 
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an output table back with the schema it was written with (also when it is empty)."""
-    return spark.read.schema(schema).parquet(path).select([f.name for f in schema.fields])
+    """The current version of an output table, with the schema it was written with."""
+    _, folder = current_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"{path} holds no complete table")
+    return spark.read.schema(schema).parquet(folder).select([f.name for f in schema.fields])

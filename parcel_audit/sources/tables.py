@@ -10,6 +10,8 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,9 +43,19 @@ def check_schema(name: str, actual: StructType, expected: StructType) -> None:
 
 
 def read_table(spark: SparkSession, location: str, name: str, schema: StructType) -> DataFrame:
-    """Read one Parquet table with a pinned schema after checking the stored types."""
+    """Read one Parquet table with a pinned schema after checking the stored types of all its files.
+
+    Merging the files' schemas is a distributed read of their footers; it fails
+    when two files disagree on a type.
+    """
     path = table_path(location, name)
-    check_schema(name, spark.read.parquet(path).schema, schema)
+    try:
+        stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" in str(error):
+            raise SchemaMismatch(f"{name}: its files differ in a column's type") from error
+        raise
+    check_schema(name, stored, schema)
     return spark.read.schema(schema).parquet(path)
 
 

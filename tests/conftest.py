@@ -16,6 +16,7 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", checkpoints)
+        .config("parcel_audit.audit_carrier_code", "KWK")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

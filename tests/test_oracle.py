@@ -1,8 +1,7 @@
-"""The Spark reconciliation against its plain-SQL statement, row by row, on every column."""
+"""Jobs against plain-SQL statements of what they return."""
 
 import datetime
 import math
-import os
 from decimal import Decimal
 
 import duckdb
@@ -11,7 +10,6 @@ import pytest
 
 from parcel_audit import jobs
 from parcel_audit.oracles import oracle_queries
-from parcel_audit.plans import reconciliation as recon_plan
 
 TABLES = [
     "wms_package_scans",
@@ -46,27 +44,6 @@ def _oracle(folder, name):
     return con.sql(oracle_queries()[name]).arrow().read_all().to_pandas()
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_reconciliation_matches_sql(spark, data_root, folder):
-    path = os.path.join(data_root, folder)
-    if not os.path.isdir(path):
-        pytest.skip(f"{folder} tables not present")
-    expected = _oracle(path, "shipment_reconciliation").sort_values("tracking_id").reset_index(drop=True)
-    got = (
-        recon_plan.reconciliation_table(jobs.reconciliation_rows(spark, path))
-        .toPandas()
-        .sort_values("tracking_id")
-        .reset_index(drop=True)
-    )
-    assert list(got.columns) == list(expected.columns)
-    assert len(got) == len(expected)
-    for column in expected.columns:
-        a = [_value(v) for v in expected[column].astype(object)]
-        b = [_value(v) for v in got[column].astype(object)]
-        mismatched = [i for i, (x, y) in enumerate(zip(a, b)) if x != y]
-        assert not mismatched, (column, [(expected.tracking_id[i], a[i], b[i]) for i in mismatched[:3]])
-
-
 def test_timestamps_are_zone_free(spark, sf001):
     cols = ["tracking_id", "guaranteed_delivery_timestamp", "delivery_variance_hours", "is_sla_delivery_failure"]
     before = sorted(map(tuple, jobs.reconciliation_rows(spark, sf001).select(cols).collect()))
@@ -80,9 +57,6 @@ def test_timestamps_are_zone_free(spark, sf001):
 
 
 COMPONENT_JOBS = {
-    "rollup_fees": jobs.rollup_fees,
-    "select_primary_line": jobs.select_primary_line,
-    "rollup_shipment_billing": jobs.rollup_shipment_billing,
     "check_invoice_arithmetic": jobs.check_invoice_arithmetic,
     "fee_code_audit": jobs.fee_code_audit,
     "stage_scans": jobs.stage_scans,

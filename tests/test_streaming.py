@@ -49,7 +49,7 @@ def _rows(df, cols):
 def drained(spark, split_feeds):
     """Run all three streaming jobs twice on one state folder: first half, then the rest."""
     root, halves = split_feeds
-    cfg = AuditConfig()
+    cfg = AuditConfig(audit_carrier_code="KWK")
     state = tempfile.mkdtemp(prefix="parcel-audit-state-")
     results = {}
     for part in (0, 1):
@@ -100,7 +100,7 @@ def test_replayed_batch_is_not_doubled(spark, small):
     from parcel_audit.sources.tables import read_sources
     from parcel_audit.streaming.reaudit import LEDGER_BATCH, _append_to_ledger
 
-    lines = staging.stage_edi_invoices(read_sources(spark, small).edi_invoices, AuditConfig())
+    lines = staging.stage_edi_invoices(read_sources(spark, small).edi_invoices, AuditConfig(audit_carrier_code="KWK"))
     path = os.path.join(tempfile.mkdtemp(prefix="parcel-audit-ledger-"), "lines")
     _append_to_ledger(lines, path, 0)
     _append_to_ledger(lines.limit(5), path, 1)

@@ -9,16 +9,18 @@ from parcel_audit.operators import quality
 from parcel_audit.plans import anomalies as anomaly_plan
 from parcel_audit.plans import reconciliation as recon_plan
 
+KWK = AuditConfig(audit_carrier_code="KWK")
+
 
 @pytest.fixture(scope="module")
 def staged(spark):
     sources, contract = build(spark)
-    return recon_plan.stage(sources, contract, AuditConfig())
+    return recon_plan.stage(sources, contract, KWK)
 
 
 @pytest.fixture(scope="module")
 def recon(spark, staged):
-    return recon_plan.reconcile(staged, AuditConfig()).cache()
+    return recon_plan.reconcile(staged, KWK).cache()
 
 
 @pytest.fixture(scope="module")
@@ -106,23 +108,26 @@ def test_repeated_tracking_id_fails_the_job(spark):
         sources.wms_package_scans.filter(F.col("tracking_id") == "C01")
     )
     doubled = type(sources)(twice, sources.edi_invoices, sources.portal_invoices, sources.accessorial_charges)
-    df = recon_plan.shipment_reconciliation(doubled, contract, AuditConfig())
-    with pytest.raises(Exception, match="tracking_id repeats"):
-        df.collect()
+    df = recon_plan.shipment_reconciliation(doubled, contract, KWK)
+    for result in (df, df.select("tracking_id"), df.agg(F.count(F.lit(1))), df.agg(F.sum("total_recoverable_usd"))):
+        with pytest.raises(Exception, match="tracking_id repeats"):
+            result.collect()
+    loose = recon_plan.reconcile(recon_plan.stage(doubled, contract, KWK), KWK, unique=False)
+    assert loose.count() == sources.wms_package_scans.count()
+
 
+def test_numbering_matches_a_window_per_id(spark, data_root):
+    from pyspark.sql import Window
 
-def test_hot_key_numbering_matches_window(spark, data_root):
     from parcel_audit import jobs
     from parcel_audit.operators import billing
 
     lines = jobs.staged_inputs(spark, f"{data_root}/sf0.001").lines
-    keys = ["tracking_id", "invoice_received_at", "invoice_date", "source_channel", "invoice_number",
-            "invoice_line_id", "billing_sequence"]
-    plain = sorted(map(tuple, billing.sequence_billing(lines).select(keys).collect()))
-    # every id with more than one line takes the split path
-    split = billing.sequence_billing(lines, hot_key_lines=1)
-    assert sorted(map(tuple, split.select(keys).collect())) == plain
-    assert split.count() == lines.count()
+    order = ["invoice_received_at", "invoice_date", "source_channel", "invoice_number", "invoice_line_id"]
+    window = Window.partitionBy("tracking_id").orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    keys = ["tracking_id", *order, "billing_sequence"]
+    expected = lines.withColumn("billing_sequence", F.row_number().over(window)).select(keys)
+    assert sorted(map(str, billing.sequence_billing(lines).select(keys).collect())) == sorted(map(str, expected.collect()))
 
 
 def test_repeated_anomaly_id_writes_nothing(spark, recon):
@@ -144,7 +149,7 @@ def test_row_order_does_not_change_values(spark, rows):
 
     sources, contract = build(spark)
     shuffled = Sources(*[df.repartition(3).orderBy(F.rand(11)) for _, df in sources.items()])
-    again = recon_plan.reconcile(recon_plan.stage(shuffled, contract, AuditConfig()), AuditConfig())
+    again = recon_plan.reconcile(recon_plan.stage(shuffled, contract, KWK), AuditConfig())
     other = {r["tracking_id"]: r for r in again.collect()}
     assert other == rows
 
@@ -163,7 +168,7 @@ def test_empty_claims_table_reads_back(spark):
         sources.accessorial_charges.filter(F.lit(False)),
     )
     folder = tempfile.mkdtemp(prefix="parcel-audit-empty-")
-    rows = recon_plan.reconciliation_table(recon_plan.reconcile(recon_plan.stage(clean_only, contract, AuditConfig()), AuditConfig()))
+    rows = recon_plan.reconciliation_table(recon_plan.reconcile(recon_plan.stage(clean_only, contract, KWK), AuditConfig()))
     from parcel_audit.sources import marts
 
     marts.write_reconciliation(rows, f"{folder}/recon")
