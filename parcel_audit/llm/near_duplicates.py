@@ -3,8 +3,8 @@
 Texts with the same set of shingles are one class, and only classes are
 compared. Two classes can meet if they share one of their smallest shingle
 hashes. At a Jaccard similarity s the smallest hashes of both sets together are
-shared with probability s each, so twelve of them miss a link at 0.8 once in
-200 million times; sets of up to twelve shingles are never missed.
+shared with probability s each, so twelve of them miss a link at 0.8 with a
+chance of about 4 in a billion; sets of up to twelve shingles are never missed.
 
 Classes that share such a hash form a group. Each group is joined through a
 signature tree: its leaves are bitmaps of shingle hashes with the size of the

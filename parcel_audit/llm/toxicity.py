@@ -1,8 +1,8 @@
 """Toxicity from class-conditional Kneser-Ney language models.
 
 Two models over byte 5-grams, one learned from toxic and one from ordinary
-documents, back off to one shared model: the 5-gram counts of all documents
-over their Kneser-Ney continuation counts. A rare expression that one class has
+documents, are smoothed with one shared model: the 5-gram counts of all
+documents over their Kneser-Ney continuation counts. A rare expression that one class has
 hardly seen therefore gets its probability from the common counts and says
 little about the class. Each
 passage of a text is scored by the difference of its two log-likelihoods over
@@ -75,40 +75,44 @@ def count_grams(documents: DataFrame, text: str, label: str) -> DataFrame:
     return counts.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("total", "toxic", "ordinary")])
 
 
-def _shared(grams: DataFrame, order: int) -> DataFrame:
-    """gram, p: probability of a gram's last byte after the ones before it, by continuation counts."""
-    kinds = grams.groupBy(F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")).agg(F.count(F.lit(1)).alias("before"))
-    kinds = save(kinds, "continuations")
-    context = F.shiftright("gram", 8)
-    totals = kinds.groupBy(context.alias("context")).agg(F.sum("before").alias("total"), F.count(F.lit(1)).alias("kinds"))
-    rows = kinds.withColumn("context", context).join(totals, "context")
-    if order == 1:
-        lower = rows.withColumn("lower", F.lit(1 / 256))
-    else:
-        below = _shared(kinds, order - 1).withColumnsRenamed({"gram": "short", "p": "lower"})
-        lower = rows.withColumn("short", F.col("gram").bitwiseAND((1 << 8 * (order - 1)) - 1)).join(below, "short")
-    p = (F.greatest(F.col("before") - DISCOUNT, F.lit(0.0)) + DISCOUNT * F.col("kinds") * F.col("lower")) / F.col("total")
-    return lower.select("gram", p.alias("p"))
+def _suffix(order: int) -> Column:
+    """The last `order` bytes of a gram."""
+    return F.col("gram").bitwiseAND((1 << 8 * order) - 1)
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """gram, weight, ratio: log of its probability as toxic over that as ordinary text."""
-    counts = save(counts, "gram-counts")
-    context = F.shiftright("gram", 8).alias("context")
-    discounts = {"total": DISCOUNT, "toxic": CLASS_DISCOUNT, "ordinary": CLASS_DISCOUNT}
-    sums = [F.sum(c).alias(f"{c}_sum") for c in discounts]
-    sums += [F.sum(F.least(F.col(c), F.lit(d))).alias(f"{c}_held") for c, d in discounts.items()]
-    rows = counts.where("toxic + ordinary > 0").withColumn("context", context).join(counts.groupBy(context).agg(*sums), "context")
-    rows = rows.withColumn("short", F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1))
-    rows = rows.join(_shared(counts, ORDER - 1).withColumnRenamed("gram", "short"), "short")
-
-    def smoothed(c: str, lower: Column, extra: float) -> Column:
-        seen = F.greatest(F.col(c) - discounts[c], F.lit(0.0))
-        return (seen + (F.col(f"{c}_held") + extra) * lower) / (F.col(f"{c}_sum") + extra)
+    """gram, weight, ratio: log of its probability as toxic over that as ordinary text.
 
-    rows = rows.withColumn("common", smoothed("total", F.col("p"), 0.0))
-    toxic, ordinary = (F.log(smoothed(c, F.col("common"), SHARED_WEIGHT)) for c in ("toxic", "ordinary"))
-    return rows.select("gram", (F.col("toxic") + F.col("ordinary")).alias("weight"), (toxic - ordinary).alias("ratio"))
+    A probability is that of the last byte after the ones before it. Each order
+    discounts its counts and gives what it holds back to the order below; in each
+    class, the common model stands in for SHARED_WEIGHT more occurrences.
+    """
+    orders = [save(counts, "gram-counts")]
+    for order in range(ORDER - 1, 0, -1):  # below the top, `total` counts the kinds of bytes that come before
+        shorter = orders[0].groupBy(_suffix(order).alias("gram"))
+        sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
+        orders.insert(0, save(shorter.agg(F.count(F.lit(1)).alias("total"), *sums), "gram-counts"))
+    discounts = {"total": DISCOUNT, "toxic": CLASS_DISCOUNT, "ordinary": CLASS_DISCOUNT}
+    below = None
+    for order, rows in enumerate(orders, 1):
+        context = F.shiftright("gram", 8).alias("context")
+        sums = [F.sum(c).alias(f"{c}_sum") for c in discounts]
+        sums += [F.sum(F.least(F.col(c), F.lit(d))).alias(f"{c}_held") for c, d in discounts.items()]
+        joined = rows.withColumn("context", context).join(rows.groupBy(context).agg(*sums), "context")
+        if below is None:
+            joined = joined.withColumns({f"{c}_below": F.lit(1 / 256) for c in discounts})
+        else:
+            joined = joined.withColumn("shorter", _suffix(order - 1)).join(below, "shorter")
+
+        def own(c: str) -> Column:
+            return F.greatest(F.col(c) - discounts[c], F.lit(0.0)) + F.col(f"{c}_held") * F.col(f"{c}_below")
+
+        joined = joined.withColumn("p_total", own("total") / F.col("total_sum"))
+        shared = SHARED_WEIGHT * F.col("p_total")
+        joined = joined.withColumns({f"p_{c}": (own(c) + shared) / (F.col(f"{c}_sum") + SHARED_WEIGHT) for c in ("toxic", "ordinary")})
+        if order < ORDER:
+            below = save(joined.select(F.col("gram").alias("shorter"), *[F.col(f"p_{c}").alias(f"{c}_below") for c in discounts]), "gram-chances")
+    return joined.select("gram", F.col("total").alias("weight"), (F.log("p_toxic") - F.log("p_ordinary")).alias("ratio"))
 
 
 class ToxicityModel:
@@ -131,18 +135,26 @@ class ToxicityModel:
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve, classes weighted alike, by damped Newton steps."""
+    """Slope and middle of a logistic curve, classes weighted alike, by Newton steps that never raise the loss."""
     if len(set(y)) < 2:
         return 20.0, float(x.max(initial=0.0)) + 0.1
     scale = x.std() or 1.0
     a = np.stack([(x - x.mean()) / scale, np.ones_like(x)], 1)
-    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean()))
+    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)
+    ridge = np.diag([1e-3, 1e-6])
+
+    def loss(w: np.ndarray) -> float:
+        return float(weight @ np.logaddexp(0, np.where(y == 1, -1, 1) * (a @ w)) + w @ ridge @ w / 2)
+
     w = np.zeros(2)
-    for _ in range(50):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        slope = a.T @ (weight * (p - y)) / len(y) + 1e-3 * w * [1, 0]
-        curve = (a * (weight * p * (1 - p))[:, None]).T @ a / len(y) + 1e-3 * np.eye(2)
-        w -= np.linalg.solve(curve, slope)
+        step = np.linalg.solve((a * (weight * p * (1 - p))[:, None]).T @ a + ridge, a.T @ (weight * (p - y)) + ridge @ w)
+        while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
+            step /= 2
+        w = w - step
+        if np.abs(step).max() < 1e-8:
+            break
     steep = max(w[0], 1e-3) / scale
     return steep, x.mean() - w[1] / steep
 
