@@ -25,7 +25,7 @@ def save(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def slices(texts: list[str], chars: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(texts: list[str], chars: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Bounds of consecutive runs of texts that hold about so many characters together."""
     start = size = 0
     for i, text in enumerate(texts):
