@@ -1,17 +1,18 @@
 """Toxicity from class-conditional Kneser-Ney language models.
 
-Two models over byte 5-grams, one learned from toxic and one from ordinary
-documents, are smoothed with one shared model: the 5-gram counts of all
-documents over their Kneser-Ney continuation counts. A rare expression that one class has
-hardly seen therefore gets its probability from the common counts and says
-little about the class. Each
-passage of a text is scored by the difference of its two log-likelihoods over
-its length; the most toxic passage decides, and a logistic curve turns it into
-a score between 0 and 1.
+Two models of words, one learned from toxic and one from ordinary documents,
+discount their counts and give what they hold back to one shared back-off. The
+back-off covers all documents and counts a word once for each text that shows
+it, not for each time it occurs. So a word that one class has hardly seen gets
+its probability from the common counts and says little about the class.
+
+A text is measured by what its words are likelier under the toxic model than
+under the ordinary one, over a power of its number of words; a logistic curve
+turns that into the probability that a reader would mark it.
 
 All counting and smoothing is done in Spark tables that grow with the corpus.
 What goes to the executors is one array of fixed size: the log-likelihood
-ratio of each 5-gram, in 2**22 slots.
+ratio of each word, in 2**22 slots.
 """
 
 from __future__ import annotations
@@ -25,131 +26,108 @@ from pyspark.sql import functions as F
 
 from parcel_audit.llm.tables import save, slices, table
 
-ORDER = 5
-DISCOUNT = 0.75
-CLASS_DISCOUNT = 2.0  # a class must show an expression more often than this before it counts as its own
-SHARED_WEIGHT = 5.0  # occurrences that the shared model counts for in each context of a class
-PASSAGE_BYTES = 32
+DISCOUNT = 1.0
+SHARED_WEIGHT = 0.3  # weight of the back-off beside what the discounts hold back, for each occurrence counted
+MARGIN = 1.0  # log-likelihood ratio that a word must exceed to speak for toxicity
+LENGTH_POWER = 0.75  # between the mean (1), which loses a few insults in a long text, and the sum (0)
 SLOT_BITS = 22
 MAX_LABELLED = 1_000_000  # labelled documents that are learned from; their ids are broadcast
 MAX_CURVE = 50_000  # labelled documents that the logistic curve is fitted on
 
 # ASCII letters are lower-cased and every other ASCII character but a digit becomes a space.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-
-
-def _grams(text: str) -> np.ndarray:
-    """The 5-gram that ends at each byte of the folded text, as one number of five bytes."""
-    data = np.frombuffer(b"    " + b" ".join(text.encode("utf-8").translate(_FOLD).split()) + b" ", np.uint8).astype(np.int64)
-    n = len(data) - ORDER + 1
-    out = data[:n].copy()
-    for i in range(1, ORDER):
-        out <<= 8
-        out |= data[i : i + n]
-    return out
-
-
-def _slots(grams: np.ndarray) -> np.ndarray:
-    mixed = grams.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _words(text: str) -> np.ndarray:
+    """A 64-bit hash of each word of the folded text: its bytes as digits of a number, modulo 2**64."""
+    data = np.frombuffer(text.encode("utf-8").translate(_FOLD), np.uint8)
+    inside = data != 32
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
+    if not len(edges):
+        return np.zeros(0, np.int64)
+    lengths = edges[1::2] - edges[::2]
+    first = np.cumsum(lengths) - lengths
+    powers = np.cumprod(np.full(lengths.max(), _FACTOR))
+    digits = data[inside] * powers[np.arange(lengths.sum()) - np.repeat(first, lengths)]
+    return np.add.reduceat(digits, first).view(np.int64)
+
+
+def _slots(words: np.ndarray) -> np.ndarray:
+    mixed = words.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * _FACTOR
     return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
-def count_grams(documents: DataFrame, text: str, label: str) -> DataFrame:
-    """gram, total, toxic, ordinary: how often each 5-gram occurs in all texts and in either class.
+def count_words(documents: DataFrame, text: str, label: str) -> DataFrame:
+    """word (hash), total, texts, toxic, ordinary: its occurrences, texts that show it, and occurrences in either class.
 
-    Texts whose label is null count for the shared model alone.
+    Texts whose label is null count for the back-off alone.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, labels = batch["text"].tolist(), batch["label"].to_numpy()
             for a, b in slices(texts):
-                parts = [_grams(t) for t in texts[a:b]]
-                grams, at, total = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
-                of = np.repeat(labels[a:b], [len(p) for p in parts])
-                toxic, ordinary = (np.bincount(at[of == k], minlength=len(grams)) for k in (1, 0))
-                yield pd.DataFrame({"gram": grams, "total": total, "toxic": toxic, "ordinary": ordinary})
+                parts = [np.unique(_words(t), return_counts=True) for t in texts[a:b]]
+                words, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+                times, of = np.concatenate([p[1] for p in parts]), np.repeat(labels[a:b], [len(p[0]) for p in parts])
+                sums = {"total": times, "texts": np.ones(len(times)), "toxic": times * (of == 1), "ordinary": times * (of == 0)}
+                yield pd.DataFrame({"word": words} | {c: np.bincount(at, x, len(words)).astype(np.int64) for c, x in sums.items()})
 
     rows = documents.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(label, F.lit(-1)).cast("int").alias("label"))
-    counts = rows.mapInPandas(count, "gram long, total long, toxic long, ordinary long")
-    return counts.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("total", "toxic", "ordinary")])
-
-
-def _suffix(order: int) -> Column:
-    """The last `order` bytes of a gram."""
-    return F.col("gram").bitwiseAND((1 << 8 * order) - 1)
+    counts = rows.mapInPandas(count, "word long, total long, texts long, toxic long, ordinary long")
+    return counts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("total", "texts", "toxic", "ordinary")])
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """gram, weight, ratio: log of its probability as toxic over that as ordinary text.
+    """word, weight, ratio: log of its probability in toxic over that in ordinary text; 0 if a class has no words."""
+    counts = save(counts, "word-counts")
+    classes = ("toxic", "ordinary")
+    sums = [F.sum(c).alias(c) for c in ("texts", *classes)] + [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_held") for c in classes]
+    whole = counts.agg(*sums).first()
+    if not whole["toxic"] or not whole["ordinary"]:
+        return counts.select("word", F.col("total").alias("weight"), F.lit(0.0).alias("ratio"))
 
-    A probability is that of the last byte after the ones before it. Each order
-    discounts its counts and gives what it holds back to the order below; in each
-    class, the common model stands in for SHARED_WEIGHT more occurrences.
-    """
-    orders = [save(counts, "gram-counts")]
-    for order in range(ORDER - 1, 0, -1):  # below the top, `total` counts the kinds of bytes that come before
-        shorter = orders[0].groupBy(_suffix(order).alias("gram"))
-        sums = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
-        orders.insert(0, save(shorter.agg(F.count(F.lit(1)).alias("total"), *sums), "gram-counts"))
-    discounts = {"total": DISCOUNT, "toxic": CLASS_DISCOUNT, "ordinary": CLASS_DISCOUNT}
-    below = None
-    for order, rows in enumerate(orders, 1):
-        context = F.shiftright("gram", 8).alias("context")
-        sums = [F.sum(c).alias(f"{c}_sum") for c in discounts]
-        sums += [F.sum(F.least(F.col(c), F.lit(d))).alias(f"{c}_held") for c, d in discounts.items()]
-        joined = rows.withColumn("context", context).join(rows.groupBy(context).agg(*sums), "context")
-        if below is None:
-            joined = joined.withColumns({f"{c}_below": F.lit(1 / 256) for c in discounts})
-        else:
-            joined = joined.withColumn("shorter", _suffix(order - 1)).join(below, "shorter")
-
-        def own(c: str) -> Column:
-            return F.greatest(F.col(c) - discounts[c], F.lit(0.0)) + F.col(f"{c}_held") * F.col(f"{c}_below")
-
-        joined = joined.withColumn("p_total", own("total") / F.col("total_sum"))
-        shared = SHARED_WEIGHT * F.col("p_total")
-        joined = joined.withColumns({f"p_{c}": (own(c) + shared) / (F.col(f"{c}_sum") + SHARED_WEIGHT) for c in ("toxic", "ordinary")})
-        if order < ORDER:
-            below = save(joined.select(F.col("gram").alias("shorter"), *[F.col(f"p_{c}").alias(f"{c}_below") for c in discounts]), "gram-chances")
-    return joined.select("gram", F.col("total").alias("weight"), (F.log("p_toxic") - F.log("p_ordinary")).alias("ratio"))
+    def chance(c: str) -> Column:
+        held = whole[f"{c}_held"] + SHARED_WEIGHT * whole[c]
+        own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + held * F.col("texts") / float(whole["texts"])
+        return own / ((1 + SHARED_WEIGHT) * whole[c])
+
+    return counts.select("word", F.col("total").alias("weight"), (F.log(chance("toxic")) - F.log(chance("ordinary"))).alias("ratio"))
 
 
 class ToxicityModel:
-    """Log-likelihood ratios by slot, and the logistic curve over the most toxic passage."""
+    """Log-likelihood ratios by slot, and the logistic curve over the length-normalised measure."""
 
     def __init__(self, ratios: np.ndarray, slope: float = 1.0, middle: float = 0.0):
         self.ratios, self.slope, self.middle = ratios, slope, middle
 
-    def passage(self, text: str) -> float:
-        """Highest log-likelihood ratio for each byte over the passages of a text; 0 without words."""
-        values = self.ratios[_slots(_grams(text))]
-        if len(values) <= 1:
-            return 0.0
-        sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-        width = min(PASSAGE_BYTES, len(values))
-        return float((sums[width:] - sums[:-width]).max() / PASSAGE_BYTES)
+    def measure(self, text: str) -> float:
+        """What the words' ratios exceed MARGIN by, in all, for the text's length; 0 without words."""
+        words = _words(text)
+        excess = np.maximum(self.ratios[_slots(words)] - MARGIN, 0).sum(dtype=np.float64)
+        return float(excess / max(len(words), 1) ** LENGTH_POWER)
 
     def score(self, text: str) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * (self.passage(text) - self.middle), -30, 30))))
+        return float(1 / (1 + np.exp(-np.clip(self.slope * (self.measure(text) - self.middle), -30, 30))))
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and middle of a logistic curve, classes weighted alike, by Newton steps that never raise the loss."""
+    """Slope and middle of a logistic curve, by Newton steps that never raise the loss."""
     if len(set(y)) < 2:
-        return 20.0, float(x.max(initial=0.0)) + 0.1
+        return 20.0, float(x.max(initial=0.0)) + 0.2
     scale = x.std() or 1.0
     a = np.stack([(x - x.mean()) / scale, np.ones_like(x)], 1)
-    weight = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) / len(y)
     ridge = np.diag([1e-3, 1e-6])
 
     def loss(w: np.ndarray) -> float:
-        return float(weight @ np.logaddexp(0, np.where(y == 1, -1, 1) * (a @ w)) + w @ ridge @ w / 2)
+        return float(np.logaddexp(0, np.where(y == 1, -1, 1) * (a @ w)).mean() + w @ ridge @ w / 2)
 
     w = np.zeros(2)
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        step = np.linalg.solve((a * (weight * p * (1 - p))[:, None]).T @ a + ridge, a.T @ (weight * (p - y)) + ridge @ w)
+        step = np.linalg.solve((a * (p * (1 - p) / len(y))[:, None]).T @ a + ridge, a.T @ (p - y) / len(y) + ridge @ w)
         while loss(w - step) > loss(w) and np.abs(step).max() > 1e-9:
             step /= 2
         w = w - step
@@ -170,21 +148,20 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     known = known.orderBy(F.xxhash64("labelled")).limit(MAX_LABELLED)
     known = known.withColumn("curve", F.pmod(F.xxhash64("labelled", F.lit("curve")), F.lit(5)) == 0)
     rows = documents.select(F.col(key).alias("labelled"), F.col(text).alias("text")).join(F.broadcast(save(known, "labels")), "labelled", "left")
-    ratios = log_ratios(count_grams(rows.withColumn("label", F.when(~F.col("curve"), F.col("label"))), "text", "label"))
+    ratios = log_ratios(count_words(rows.withColumn("label", F.when(~F.col("curve"), F.col("label"))), "text", "label"))
 
     def by_slot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"slot": _slots(b["gram"].to_numpy()), "weight": b["weight"], "sum": b["weight"] * b["ratio"]})
+            yield pd.DataFrame({"slot": _slots(b["word"].to_numpy()), "weight": b["weight"], "sum": b["weight"] * b["ratio"]})
 
     slots = ratios.mapInPandas(by_slot, "slot int, weight double, sum double").groupBy("slot")
     found = slots.agg((F.sum("sum") / F.sum("weight")).cast("float").alias("ratio")).toPandas()
     table_ = np.zeros(1 << SLOT_BITS, np.float32)
     table_[found["slot"].to_numpy()] = found["ratio"].to_numpy()
     model = ToxicityModel(table_)
-    curve = rows.where("curve").orderBy(F.xxhash64("labelled")).select("label", _with(model, "passage", F.col("text")).alias("x"))
+    curve = rows.where("curve").orderBy(F.xxhash64("labelled")).select("label", _with(model, "measure", F.col("text")).alias("x"))
     curve = curve.limit(MAX_CURVE).toPandas()
-    if len(curve):
-        model.slope, model.middle = _curve(curve["x"].to_numpy(), curve["label"].to_numpy())
+    model.slope, model.middle = _curve(curve["x"].to_numpy(np.float64), curve["label"].to_numpy())
     return model
 
 
