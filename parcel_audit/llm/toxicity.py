@@ -155,13 +155,13 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
             yield pd.DataFrame({"slot": _slots(b["word"].to_numpy()), "weight": b["weight"], "sum": b["weight"] * b["ratio"]})
 
     slots = ratios.mapInPandas(by_slot, "slot int, weight double, sum double").groupBy("slot")
-    found = slots.agg((F.sum("sum") / F.sum("weight")).cast("float").alias("ratio")).toPandas()
+    found = slots.agg((F.sum("sum") / F.sum("weight")).cast("float").alias("ratio")).where(F.col("ratio") > MARGIN).toArrow()  # no other slot counts
     table_ = np.zeros(1 << SLOT_BITS, np.float32)
     table_[found["slot"].to_numpy()] = found["ratio"].to_numpy()
     model = ToxicityModel(table_)
     curve = rows.where("curve").orderBy(F.xxhash64("labelled")).select("label", _with(model, "measure", F.col("text")).alias("x"))
-    curve = curve.limit(MAX_CURVE).toPandas()
-    model.slope, model.middle = _curve(curve["x"].to_numpy(np.float64), curve["label"].to_numpy())
+    curve = curve.limit(MAX_CURVE).toArrow()
+    model.slope, model.middle = _curve(curve["x"].to_numpy(), curve["label"].to_numpy())
     return model
 
 
