@@ -34,7 +34,8 @@ def _numbered(distinct: DataFrame, by: list[str], step: str) -> DataFrame:
     return save(distinct.sortWithinPartitions(*by).withColumn("name", F.monotonically_increasing_id()).drop("block"), step)
 
 
-def _keys(block: Column, seed: int, bits: int) -> list[Column]:
+def content_keys(block: Column, seed: int, bits: int) -> list[Column]:
+    """Two hashes that stand for a block's content, of `bits` bits together."""
     hashes = [F.xxhash64(F.lit(2 * seed + i), block) for i in (0, 1)]
     return hashes if bits == 128 else [F.shiftrightunsigned(h, 64 - bits // 2) for h in hashes]
 
@@ -53,13 +54,13 @@ def name_documents(documents: DataFrame, text: str = "text", block_bytes: int =
     seed = 0
     while True:
         pieces = cut.select(F.explode_outer("pieces").alias("block"))
-        k1, k2 = _keys(F.col("block"), seed, key_bits)
+        k1, k2 = content_keys(F.col("block"), seed, key_bits)
         names = _numbered(pieces.select(k1.alias("k1"), k2.alias("k2"), "block").distinct(), ["block"], "block-names")
         if names.groupBy("k1", "k2").count().where("count > 1").isEmpty():
             break
         seed += 1
         key_bits = min(128, 2 * key_bits)
-    keys = F.transform("pieces", lambda b: F.struct(*[k.alias(n) for k, n in zip(_keys(b, seed, key_bits), ("k1", "k2"), strict=True)]))
+    keys = F.transform("pieces", lambda b: F.struct(*[k.alias(n) for k, n in zip(content_keys(b, seed, key_bits), ("k1", "k2"), strict=True)]))
     rows = save(cut.select("document", keys.alias("keys")).withColumn("row", F.monotonically_increasing_id()), "document-keys")
     level = rows.select("row", F.size("keys").alias("blocks"), F.posexplode_outer("keys").alias("at", "key"))
     level = save(level.select("row", "blocks", "at", "key.*").join(names, ["k1", "k2"]).select("row", "blocks", "at", "name"), "named-blocks")

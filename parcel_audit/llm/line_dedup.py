@@ -3,11 +3,13 @@
 A text's lines are grouped into chunks. Where a chunk ends depends only on a
 rolling hash over the hashes of the last lines, so the same passage falls into
 the same chunks wherever it stands. A line that is long enough to be a passage
-is a chunk of its own. Chunks whose hash occurs more than once are fetched and
-compared byte for byte; of equal chunks the first stays and the others go.
+is a chunk of its own. Of chunks with the same hash the first stays and the
+others go, once a comparison byte for byte has shown that they are equal; if two
+of them were not, the run would take new hashes.
 
 Only SQL functions are used. What is shuffled is a hash for each chunk, the
-text of chunks that repeat, and the documents once for the removal.
+documents once to meet what repeats in them, and the distinct text of chunks
+that repeat.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcel_audit.llm.exact_dedup import content_keys
 from parcel_audit.llm.tables import save, table
 
 PASSAGE_CHARS = 200
@@ -46,29 +49,43 @@ def cut_into_chunks(documents: DataFrame, text: str, into: str, passage_chars: i
     return out.withColumn(into, F.transform(F.col(f"`{starts}`"), chunk)).drop(lines, hashes, starts)
 
 
-def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", passage_chars: int = PASSAGE_CHARS) -> DataFrame:
+def remove_repeated_passages(
+    documents: DataFrame, key: str = "doc_id", text: str = "text", passage_chars: int = PASSAGE_CHARS, key_bits: int = 128
+) -> DataFrame:
     """The documents, each text without the chunks that an earlier document or place has already shown.
 
     Only chunks of at least `passage_chars` characters are removed. The first
     place is the one with the smallest key, then the smallest hash of the text,
     then the earliest chunk; null keys come first. All rows and columns stay. A
     text of which nothing is left becomes empty; null stays null. Rows equal in
-    key and text count as one document and keep the same chunks.
+    key and text count as one document and keep the same chunks. `key_bits` is
+    where the search for hashes without clashes begins.
     """
-    chunks, ident = "repeated passage chunks", "repeated passage text"
-    cut = cut_into_chunks(documents, text, chunks, passage_chars).withColumn(ident, F.xxhash64(F.col(text)))
-    spots = cut.select(F.col(key).alias("id"), F.col(f"`{ident}`").alias("text_hash"), F.posexplode_outer(F.col(f"`{chunks}`")).alias("at", "chunk"))
-    spots = spots.where(F.length("chunk") >= passage_chars).withColumn("hash", F.xxhash64("chunk"))
-    repeated = save(spots.groupBy("hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("hash"), "repeated-hashes")
-    places = save(spots.join(repeated, "hash"), "repeated-chunks")
-    first = places.groupBy("hash", "chunk").agg(F.min(F.struct("id", "text_hash", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
-    first = save(first.where("n > 1"), "first-places")
-    later = places.join(first, ["hash", "chunk"]).where(~F.struct("id", "text_hash", "at").eqNullSafe(F.col("first")))
-    gone = later.groupBy("id", "text_hash").agg(F.collect_set("at").alias("gone"))
-    out = cut.join(gone, F.col(f"`{key}`").eqNullSafe(gone["id"]) & (F.col(f"`{ident}`") == gone["text_hash"]), "left")
-    kept = F.filter(F.col(f"`{chunks}`"), lambda _, at: ~F.array_contains(gone["gone"], at))
-    text_now = F.when(gone["gone"].isNull(), F.col(f"`{text}`")).otherwise(F.array_join(kept, "\n"))
-    return out.select(*[text_now.alias(c) if c == text else cut[f"`{c}`"] for c in documents.columns])
+    chunks, shortened, marks = "repeated passage chunks", "repeated passage text", "repeated passage places"
+    cut = cut_into_chunks(documents.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", "chunks", passage_chars)
+    spots = cut.select("id", F.xxhash64("text").alias("text_hash"), F.posexplode("chunks").alias("at", "chunk")).where(F.length("chunk") >= passage_chars)
+    place, seed = F.struct("id", "text_hash", "at"), 0
+    while True:
+        keys = [k.alias(n) for k, n in zip(content_keys(F.col("chunk"), seed, key_bits), ("k1", "k2"), strict=True)]
+        hashed = save(spots.select("id", "text_hash", "at", *keys), "chunk-hashes")
+        repeated = hashed.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        places = hashed.join(save(repeated, "repeated-hashes"), ["k1", "k2"])
+        later = F.when(~place.eqNullSafe(F.col("first")), F.col("at"))
+        found = places.groupBy("id", "text_hash").agg(F.struct(F.collect_set("at").alias("all"), F.collect_set(later).alias("gone")).alias(marks))
+        same = F.col(f"`{key}`").eqNullSafe(found["id"]) & (F.xxhash64(F.col(f"`{text}`")) == found["text_hash"])
+        marked = save(documents.join(found, same, "left").select(*[documents[f"`{c}`"] for c in documents.columns], marks), "documents-with-repeats")
+
+        shown = cut_into_chunks(marked.where(F.col(marks).isNotNull()).select(marks, F.col(text).alias("text")), "text", "chunks", passage_chars)
+        shown = shown.select(F.explode(F.transform(F.col(marks)["all"], lambda at: F.get("chunks", at))).alias("chunk"))
+        if shown.select(*keys, "chunk").distinct().groupBy("k1", "k2").count().where("count > 1").isEmpty():
+            break
+        seed += 1
+        key_bits = min(128, 2 * key_bits)
+    gone = F.col(marks)["gone"]
+    out = cut_into_chunks(marked.withColumn(shortened, F.when(F.size(gone) > 0, F.col(text))), shortened, chunks, passage_chars)
+    kept = F.filter(F.col(chunks), lambda _, at: ~F.array_contains(gone, at))
+    text_now = F.when(F.col(shortened).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
+    return out.select(*[text_now.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

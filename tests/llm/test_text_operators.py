@@ -79,11 +79,12 @@ def test_components_of_a_long_chain(spark):
     assert found == {**dict.fromkeys(range(1, 31), 0), 51: 50, 52: 50}
 
 
-def test_repeated_passages_stay_once(spark):
+@pytest.mark.parametrize("key_bits", [128, 4])  # with four bits, different chunks clash at first
+def test_repeated_passages_stay_once(spark, key_bits):
     passage = " ".join(words(60, 3))
     own = [" ".join(words(50, 100 + i)) for i in range(4)]
     texts = [f"{own[0]}\n{passage}\nshort", f"short\n{passage}\n{own[1]}", passage, f"{own[2]}\nshort", *ODD[:-1]]
-    out = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(frame(spark, texts)).collect()}
+    out = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(frame(spark, texts), key_bits=key_bits).collect()}
     expected = [texts[0], f"short\n{own[1]}", "", *texts[3:]]
     assert out == dict(enumerate(expected))
 
