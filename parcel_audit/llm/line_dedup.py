@@ -63,7 +63,8 @@ def remove_repeated_passages(
     """
     chunks, shortened, marks = "repeated passage chunks", "repeated passage text", "repeated passage places"
     cut = cut_into_chunks(documents.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", "chunks", passage_chars)
-    spots = cut.select("id", F.xxhash64("text").alias("text_hash"), F.posexplode("chunks").alias("at", "chunk")).where(F.length("chunk") >= passage_chars)
+    spots = cut.select("id", F.xxhash64("text").alias("text_hash"), F.posexplode_outer("chunks").alias("at", "chunk")).where(F.length("chunk") >= passage_chars)
+    # Outer generators: from others Spark infers a filter that would cut every text again for each of its lines.
     place, seed = F.struct("id", "text_hash", "at"), 0
     while True:
         keys = [k.alias(n) for k, n in zip(content_keys(F.col("chunk"), seed, key_bits), ("k1", "k2"), strict=True)]
@@ -76,7 +77,7 @@ def remove_repeated_passages(
         marked = save(documents.join(found, same, "left").select(*[documents[f"`{c}`"] for c in documents.columns], marks), "documents-with-repeats")
 
         shown = cut_into_chunks(marked.where(F.col(marks).isNotNull()).select(marks, F.col(text).alias("text")), "text", "chunks", passage_chars)
-        shown = shown.select(F.explode(F.transform(F.col(marks)["all"], lambda at: F.get("chunks", at))).alias("chunk"))
+        shown = shown.select(F.explode_outer(F.transform(F.col(marks)["all"], lambda at: F.get("chunks", at))).alias("chunk"))
         if shown.select(*keys, "chunk").distinct().groupBy("k1", "k2").count().where("count > 1").isEmpty():
             break
         seed += 1
