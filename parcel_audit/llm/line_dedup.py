@@ -1,19 +1,25 @@
 """Removal of repeated passages by content-defined line chunks.
 
-A text's lines are grouped into chunks. Where a chunk ends depends only on a
-rolling hash over the hashes of the last lines, so the same passage falls into
-the same chunks wherever it stands. A line that is long enough to be a passage
-is a chunk of its own. Of chunks with the same hash the first stays and the
-others go, once a comparison byte for byte has shown that they are equal; if two
-of them were not, the run would take new hashes.
+A chunk is a run of whole lines that is just long enough to be a passage:
+without its first or without its last line it would be too short. Chunks start
+at every line and overlap, and where they end depends on their own lines alone.
+So a passage that two texts share, whatever its line lengths and neighbours,
+is made up of chunks that both texts have. Of equal chunks the first stays, and
+the lines of the others go.
+
+Lines and chunks are compared by hashes. Before anything is removed, a
+comparison of the contents shows that no hash stands for two of them; if one
+did, the run would take new hashes.
 
 Only SQL functions are used. What is shuffled is a hash for each chunk, the
-documents once to meet what repeats in them, and the distinct text of chunks
+documents once to meet what repeats in them, and the distinct lines of chunks
 that repeat.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,72 +27,117 @@ from parcel_audit.llm.exact_dedup import content_keys
 from parcel_audit.llm.tables import save, table
 
 PASSAGE_CHARS = 200
-LINES_PER_CHUNK = 4  # on average, for short lines
-ROLLING_LINES = 2
 
 
-def cut_into_chunks(documents: DataFrame, text: str, into: str, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """The documents with an array `into` of chunks; joined by line breaks they are the text."""
-    lines, hashes, starts = f"{into} lines", f"{into} hashes", f"{into} starts"
-    out = documents.withColumn(lines, F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1))
-    out = out.withColumn(hashes, F.transform(F.col(f"`{lines}`"), lambda line: F.xxhash64(line)))
+def _lines(text: Column) -> Column:
+    return F.split(F.coalesce(text, F.lit("")), "\n", -1)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`; the value is computed once, even if `use` needs it for each element of an array."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _slice(array: Column, run: Column) -> Column:
+    return F.slice(array, run["first"] + 1, run["last"] - run["first"] + 1)
+
+
+def cut_into_chunks(documents: DataFrame, text: str, into: str) -> DataFrame:
+    """The documents with an array `into` of lines, of which passages are made; joined by line breaks they are the text."""
+    return documents.withColumn(into, _lines(F.col(text)))
+
+
+def chunk_places(text: Column, passage_chars: int = PASSAGE_CHARS) -> Column:
+    """First and last line (from 0) of all chunks, in order; the last lines never decrease.
+
+    These are the runs of lines with at least `passage_chars` characters that
+    have fewer without their first line or without their last.
+    """
+    # The first characters from each line's start on, as many as a passage needs: their line breaks tell where it ends.
+    heads = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"(?<![^\n])(?=((?s:.{{{passage_chars}}})))[^\n]*"), F.lit(1))
+    ends = F.transform(heads, lambda head, first: first + F.size(F.split(head, "\n", -1)) - 1)
 
-    def begins(i: Column) -> Column:
-        """Whether a chunk starts at line i (from 0)."""
-        rolling = F.lit(0).cast("long")
-        for back in range(ROLLING_LINES, 0, -1):
-            rolling = F.shiftleft(rolling, 1).bitwiseXOR(F.coalesce(F.get(F.col(f"`{hashes}`"), i - back), F.lit(0)))
-        long = F.greatest(*[F.length(F.get(F.col(f"`{lines}`"), k)) for k in (i, i - 1)]) >= passage_chars
-        return (i == 0) | long | (F.pmod(rolling, F.lit(LINES_PER_CHUNK)) == 0)
+    def runs(known: Column) -> Column:
+        def from_line(end: Column, first: Column) -> Column:
+            next_end = F.coalesce(F.get(known["ends"], first + 1), known["n_lines"])
+            return F.transform(F.sequence(end, F.greatest(end, next_end - 1)), lambda last: F.struct(first.alias("first"), last.alias("last")))
 
-    every = F.sequence(F.lit(0), F.size(F.col(f"`{lines}`")) - 1)
-    out = out.withColumn(starts, F.filter(every, begins))
+        return F.flatten(F.transform(known["ends"], from_line))
 
-    def chunk(start: Column, k: Column) -> Column:
-        end = F.coalesce(F.get(F.col(f"`{starts}`"), k + 1), F.size(F.col(f"`{lines}`")))
-        return F.array_join(F.slice(F.col(f"`{lines}`"), start + 1, end - start), "\n")
+    return _once(F.struct(ends.alias("ends"), F.size(_lines(text)).alias("n_lines")), runs)
 
-    return out.withColumn(into, F.transform(F.col(f"`{starts}`"), chunk)).drop(lines, hashes, starts)
+
+def _joined(places: Column) -> Column:
+    """Overlapping places joined to runs of lines."""
+
+    def join(places: Column) -> Column:
+        starts = F.filter(places, lambda p, i: F.coalesce(p["first"] > F.get(places, i - 1)["last"], F.lit(True)))
+        ends = F.filter(places, lambda p, i: F.coalesce(F.get(places, i + 1)["first"] > p["last"], F.lit(True)))
+        return F.zip_with(starts, ends, lambda a, b: F.struct(a["first"].alias("first"), b["last"].alias("last")))
+
+    return _once(F.sort_array(places), join)
+
+
+def _without(text: Column, gone: Column) -> Column:
+    """The text without the runs of lines in `gone`."""
+
+    def kept(lines: Column) -> Column:
+        def before(k: Column) -> Column:
+            start = F.coalesce(F.get(gone, k - 1)["last"] + 1, F.lit(0))
+            return F.slice(lines, start + 1, F.coalesce(F.get(gone, k)["first"], F.size(lines)) - start)
+
+        return F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), before))
+
+    return F.array_join(_once(_lines(text), kept), "\n")
 
 
 def remove_repeated_passages(
     documents: DataFrame, key: str = "doc_id", text: str = "text", passage_chars: int = PASSAGE_CHARS, key_bits: int = 128
 ) -> DataFrame:
-    """The documents, each text without the chunks that an earlier document or place has already shown.
-
-    Only chunks of at least `passage_chars` characters are removed. The first
-    place is the one with the smallest key, then the smallest hash of the text,
-    then the earliest chunk; null keys come first. All rows and columns stay. A
-    text of which nothing is left becomes empty; null stays null. Rows equal in
-    key and text count as one document and keep the same chunks. `key_bits` is
-    where the search for hashes without clashes begins.
+    """The documents, each text without the passages that an earlier document or place has already shown.
+
+    A passage is any run of whole lines with at least `passage_chars` characters,
+    line breaks between them included. The first place is the one with the
+    smallest key, then the smallest hash of the text, then the earliest line;
+    null keys come first. Each line stays at the first place that shows it. All
+    rows and columns stay. A text of which nothing is left becomes empty; null
+    stays null. Rows equal in key and text count as one document and keep the
+    same lines. `key_bits` is where the search for hashes without clashes begins.
     """
-    chunks, shortened, marks = "repeated passage chunks", "repeated passage text", "repeated passage places"
-    cut = cut_into_chunks(documents.select(F.col(key).alias("id"), F.col(text).alias("text")), "text", "chunks", passage_chars)
-    spots = cut.select("id", F.xxhash64("text").alias("text_hash"), F.posexplode_outer("chunks").alias("at", "chunk")).where(F.length("chunk") >= passage_chars)
-    # Outer generators: from others Spark infers a filter that would cut every text again for each of its lines.
+    marks = "repeated passage places"
     place, seed = F.struct("id", "text_hash", "at"), 0
     while True:
-        keys = [k.alias(n) for k, n in zip(content_keys(F.col("chunk"), seed, key_bits), ("k1", "k2"), strict=True)]
-        hashed = save(spots.select("id", "text_hash", "at", *keys), "chunk-hashes")
+
+        def keys(content: Column, seed: int = seed, bits: int = key_bits) -> list[Column]:
+            return [k.alias(n) for k, n in zip(content_keys(content, seed, bits), ("k1", "k2"), strict=True)]
+
+        def contents(text: Column, places: Column, keys: Callable[[Column], list[Column]] = keys) -> Column:
+            """Each chunk as the hashes of its lines."""
+            hashes = F.transform(_lines(text), lambda line: F.struct(*keys(line)))
+            return _once(F.struct(hashes.alias("lines"), places.alias("places")), lambda c: F.transform(c["places"], lambda p: F.struct(p.alias("at"), _slice(c["lines"], p).alias("lines"))))
+
+        # Outer generators: from others Spark infers a filter that would cut every text a second time.
+        spots = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.explode_outer(contents(F.col(text), chunk_places(F.col(text), passage_chars))).alias("chunk"))
+        hashed = save(spots.where("chunk is not null").select("id", "text_hash", "chunk.at", *keys(F.col("chunk.lines"))), "chunk-hashes")
         repeated = hashed.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
         places = hashed.join(save(repeated, "repeated-hashes"), ["k1", "k2"])
         later = F.when(~place.eqNullSafe(F.col("first")), F.col("at"))
-        found = places.groupBy("id", "text_hash").agg(F.struct(F.collect_set("at").alias("all"), F.collect_set(later).alias("gone")).alias(marks))
+        found = places.groupBy("id", "text_hash").agg(F.collect_set("at").alias("all"), F.collect_set(later).alias("gone"))
+        found = found.select("id", "text_hash", F.struct("all", _joined(F.col("all")).alias("shown"), _joined(F.col("gone")).alias("gone")).alias(marks))
         same = F.col(f"`{key}`").eqNullSafe(found["id"]) & (F.xxhash64(F.col(f"`{text}`")) == found["text_hash"])
         marked = save(documents.join(found, same, "left").select(*[documents[f"`{c}`"] for c in documents.columns], marks), "documents-with-repeats")
 
-        shown = cut_into_chunks(marked.where(F.col(marks).isNotNull()).select(marks, F.col(text).alias("text")), "text", "chunks", passage_chars)
-        shown = shown.select(F.explode_outer(F.transform(F.col(marks)["all"], lambda at: F.get("chunks", at))).alias("chunk"))
-        if shown.select(*keys, "chunk").distinct().groupBy("k1", "k2").count().where("count > 1").isEmpty():
+        repeats = marked.where(F.col(marks).isNotNull()).select(F.col(text).alias("text"), F.col(marks).alias("marks"))
+        lines = _once(_lines(F.col("text")), lambda lines: F.flatten(F.transform(F.col("marks.shown"), lambda run: _slice(lines, run))))
+        chunks = F.transform(contents(F.col("text"), F.col("marks.all")), lambda chunk: chunk["lines"])
+        compared = [repeats.select(F.explode_outer(c).alias("content")).select(*keys(F.col("content")), "content") for c in (lines, chunks)]
+        if all(c.distinct().groupBy("k1", "k2").count().where("count > 1").isEmpty() for c in compared):
             break
         seed += 1
         key_bits = min(128, 2 * key_bits)
     gone = F.col(marks)["gone"]
-    out = cut_into_chunks(marked.withColumn(shortened, F.when(F.size(gone) > 0, F.col(text))), shortened, chunks, passage_chars)
-    kept = F.filter(F.col(chunks), lambda _, at: ~F.array_contains(gone, at))
-    text_now = F.when(F.col(shortened).isNull(), F.col(text)).otherwise(F.array_join(kept, "\n"))
-    return out.select(*[text_now.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
+    text_now = F.when(F.size(gone) > 0, _without(F.col(f"`{text}`"), gone)).otherwise(F.col(f"`{text}`"))
+    return marked.select(*[text_now.alias(c) if c == text else F.col(f"`{c}`") for c in documents.columns])
 
 
 def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -89,6 +89,34 @@ def test_repeated_passages_stay_once(spark, key_bits):
     assert out == dict(enumerate(expected))
 
 
+def test_no_shared_run_of_short_lines_is_left(spark):
+    passages = [[" ".join(words(random.Random(9 * s + k).choice([0, 1, 5, 9, 60]), 70 * s + k)) for k in range(12)] for s in range(8)]
+    texts = []
+    for i in range(24):  # each passage stands among other lines three times
+        around = [" ".join(words(7, 5000 + 10 * i + k)) for k in range(6)]
+        texts.append("\n".join([*around[: i % 4], *passages[i % 8], *around[i % 4 :]]))
+    texts += ["\n".join(["over and over again"] * 50), *ODD[:-1]]
+
+    def runs(line_lists):
+        """All runs of lines that are just long enough, by their places."""
+        for d, lines in enumerate(line_lists):
+            for a in range(len(lines)):
+                for b in range(a + 1, len(lines) + 1):
+                    if len("\n".join(lines[a:b])) >= 200:
+                        yield d, a, b, tuple(lines[a:b])
+
+    before = [(t or "").split("\n") for t in texts]
+    seen, gone = set(), set()
+    for d, a, b, run in runs(before):
+        if run in seen:
+            gone |= {(d, k) for k in range(a, b)}
+        seen.add(run)
+    out = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_passages(frame(spark, texts)).collect()}
+    expected = ["\n".join(line for k, line in enumerate(lines) if (d, k) not in gone) for d, lines in enumerate(before)]
+    assert {i: t or "" for i, t in out.items()} == dict(enumerate(expected))
+    assert {line for t in out.values() for line in (t or "").split("\n")} >= {line for lines in before for line in lines}
+
+
 def test_chunks_are_the_text(spark):
     texts = ["\n".join(" ".join(words(n % 9, n + i)) for n in range(40)) for i in range(5)] + ODD
     cut = line_dedup.cut_into_chunks(frame(spark, texts), "text", "chunks").select("text", "chunks").collect()
