@@ -3,14 +3,17 @@
 The page is cut into blocks at block-level tags. The first pass judges each
 block by itself: places that hold navigation, notices or comments, and blocks
 that are mostly links, are boilerplate; long blocks with enough stop words are
-content. Short blocks and long ones with few stop words stay undecided. In the
-second pass these take the label of the nearest decided blocks around them; if
-the two sides disagree, or no block is decided, the place decides: undecided
-blocks count as content inside an article and as boilerplate elsewhere.
+content. Short blocks and long ones with few stop words stay undecided; but if
+no block has enough of them, the page is in another language, and all its long
+blocks are content, or those of several words if none is long. A heading belongs
+to what follows it. In the second pass undecided blocks inside an article are
+content. Elsewhere they take the label of the nearest decided block, content if
+two are equally near, and are boilerplate if no block is decided.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -42,6 +45,7 @@ BLOCK_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN_TAGS = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button select textarea".split())
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_TAGS = frozenset("article main".split())
 # Words in class, id or role that mark a place as something other than the article.
 BOILERPLATE_NAMES = frozenset(
@@ -60,6 +64,7 @@ class Block:
     linked: int  # characters inside links
     boilerplate: bool
     in_article: bool
+    heading: bool
 
 
 class _Blocks(HTMLParser):
@@ -72,11 +77,12 @@ class _Blocks(HTMLParser):
         self.count = {"hidden": 0, "boilerplate": 0, "article": 0, "link": 0, "": 0}
         self.parts: list[str] = []
         self.linked = 0
+        self.heading = False
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.count["boilerplate"] > 0, self.count["article"] > 0))
+            self.blocks.append(Block(text, self.linked, self.count["boilerplate"] > 0, self.count["article"] > 0, self.heading))
         self.parts, self.linked = [], 0
 
     def _kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
@@ -99,6 +105,7 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
+            self.heading = tag in HEADING_TAGS
         elif tag == "br":
             self.parts.append(" ")
         if tag not in VOID_TAGS:
@@ -112,6 +119,7 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
+            self.heading = False
         for depth in range(len(self.open) - 1, max(-1, len(self.open) - 400), -1):
             if self.open[depth][0] == tag:
                 for _, kind in self.open[depth:]:
@@ -140,6 +148,29 @@ def _first_pass(block: Block) -> bool | None:
     return True if sum(w in STOP_WORDS for w in words) >= STOP_WORD_SHARE * len(words) > 0 else None
 
 
+def _first_labels(blocks: list[Block]) -> list[bool | None]:
+    labels = [_first_pass(b) for b in blocks]
+    for counts in (lambda text: len(text) >= LONG_CHARS, lambda text: " " in text):
+        if True not in labels:
+            labels = [True if label is None and counts(b.text) else label for b, label in zip(blocks, labels, strict=True)]
+    following = None
+    for i in range(len(blocks) - 1, -1, -1):
+        if labels[i] is not None:
+            following = labels[i]
+        elif blocks[i].heading:
+            labels[i] = following
+    return labels
+
+
+def _distances(labels: list[bool | None], wanted: bool) -> list[float]:
+    """How many blocks back the last one with the wanted label is."""
+    out, distance = [], math.inf
+    for label in labels:
+        distance = 0 if label is wanted else distance + 1
+        out.append(distance)
+    return out
+
+
 def main_text(html: str) -> str:
     """The blocks of the article, one to a line; empty if the page has none."""
     parser = _Blocks()
@@ -148,20 +179,13 @@ def main_text(html: str) -> str:
     blocks = parser.blocks
     if any(b.in_article for b in blocks):  # what stands outside the marked article is not part of it
         blocks = [b for b in blocks if b.in_article]
-    labels = [_first_pass(b) for b in blocks]
-    before, after, near = [], [], None
-    for label in labels:
-        before.append(near)
-        near = near if label is None else label
-    near = None
-    for label in reversed(labels):
-        after.append(near)
-        near = near if label is None else label
+    labels = _first_labels(blocks)
+    to_content = [min(d) for d in zip(_distances(labels, True), reversed(_distances(labels[::-1], True)), strict=True)]
+    to_boilerplate = [min(d) for d in zip(_distances(labels, False), reversed(_distances(labels[::-1], False)), strict=True)]
     kept = []
-    for block, label, left, right in zip(blocks, labels, before, reversed(after), strict=True):
+    for block, label, content, boilerplate in zip(blocks, labels, to_content, to_boilerplate, strict=True):
         if label is None:
-            sides = {left, right} - {None}
-            label = sides.pop() if len(sides) == 1 and not block.in_article else block.in_article
+            label = block.in_article or content <= boilerplate and content < math.inf
         if label:
             kept.append(block.text)
     return "\n".join(kept)

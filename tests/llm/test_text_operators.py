@@ -217,6 +217,14 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert main_text.main_text("") == "" == main_text.main_text("<p")
 
 
+def test_main_text_without_article_tags():
+    text = "This is the first part of a text that is long enough to be seen as the content of the page."
+    finnish = "Tämä teksti kertoo pienestä kaupungista, jossa asukkaat rakensivat uuden sillan joen yli viime kesänä."
+    for long in (text, finnish):
+        page = f"<body><nav><a href=x>Home</a></nav><div><h1>Headline</h1><p>By a writer</p><p>Today</p><p>{long}</p><p>The end.</p></div><footer>Imprint</footer></body>"
+        assert main_text.main_text(page) == f"Headline\nBy a writer\nToday\n{long}\nThe end."
+
+
 def test_toxicity_on_held_out_texts(spark):
     rude = ["grumblefool", "nastywort", "blockhead"]  # made-up insults
     common = "and the river carries small boats past old towns where people trade bread wool salt or fish under tall trees".split()
