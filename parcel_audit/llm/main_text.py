@@ -9,6 +9,9 @@ blocks are content, or those of several words if none is long. A heading belongs
 to what follows it. In the second pass undecided blocks inside an article are
 content. Elsewhere they take the label of the nearest decided block, content if
 two are equally near, and are boilerplate if no block is decided.
+
+If a page marks an article and has no long content outside it, only what stands
+inside is judged. Other pages mark comments or teasers as articles.
 """
 
 from __future__ import annotations
@@ -157,7 +160,7 @@ def _first_labels(blocks: list[Block]) -> list[bool | None]:
     for i in range(len(blocks) - 1, -1, -1):
         if labels[i] is not None:
             following = labels[i]
-        elif blocks[i].heading:
+        elif blocks[i].heading and not blocks[i].in_article:
             labels[i] = following
     return labels
 
@@ -177,9 +180,11 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     blocks = parser.blocks
-    if any(b.in_article for b in blocks):  # what stands outside the marked article is not part of it
-        blocks = [b for b in blocks if b.in_article]
     labels = _first_labels(blocks)
+    outside = any(label and len(b.text) >= LONG_CHARS and not b.in_article for b, label in zip(blocks, labels, strict=True))
+    if any(b.in_article for b in blocks) and not outside:  # the marks tell the whole article from the rest
+        labels = [label for b, label in zip(blocks, labels, strict=True) if b.in_article]
+        blocks = [b for b in blocks if b.in_article]
     to_content = [min(d) for d in zip(_distances(labels, True), reversed(_distances(labels[::-1], True)), strict=True)]
     to_boilerplate = [min(d) for d in zip(_distances(labels, False), reversed(_distances(labels[::-1], False)), strict=True)]
     kept = []

@@ -225,6 +225,13 @@ def test_main_text_without_article_tags():
         assert main_text.main_text(page) == f"Headline\nBy a writer\nToday\n{long}\nThe end."
 
 
+def test_main_text_beside_articles_that_are_teasers():
+    text = "This is the first part of a text that is long enough to be seen as the content of the page."
+    teaser = "<article><a href=x>Another story</a></article>"
+    assert main_text.main_text(f"<body><div><h1>Headline</h1><p>{text}</p><p>The end.</p></div>{teaser}</body>") == f"Headline\n{text}\nThe end."
+    assert main_text.main_text("<body><p>Our site</p><article><p>Closed today.</p></article><p>Imprint</p></body>") == "Closed today."
+
+
 def test_toxicity_on_held_out_texts(spark):
     rude = ["grumblefool", "nastywort", "blockhead"]  # made-up insults
     common = "and the river carries small boats past old towns where people trade bread wool salt or fish under tall trees".split()
