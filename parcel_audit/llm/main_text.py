@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -77,6 +78,7 @@ class _Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str]] = []  # tag, kind of place
+        self.places: dict[str, list[int]] = defaultdict(list)  # by tag, where it stands in `open`
         self.count = {"hidden": 0, "boilerplate": 0, "article": 0, "link": 0, "": 0}
         self.parts: list[str] = []
         self.linked = 0
@@ -113,6 +115,7 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag not in VOID_TAGS:
             kind = self._kind(tag, attrs)
+            self.places[tag].append(len(self.open))
             self.open.append((tag, kind))
             self.count[kind] += 1
 
@@ -123,12 +126,12 @@ class _Blocks(HTMLParser):
         if tag in BLOCK_TAGS:
             self._end_block()
             self.heading = False
-        for depth in range(len(self.open) - 1, max(-1, len(self.open) - 400), -1):
-            if self.open[depth][0] == tag:
-                for _, kind in self.open[depth:]:
-                    self.count[kind] -= 1
-                del self.open[depth:]
-                return
+        if self.places[tag]:
+            depth = self.places[tag][-1]
+            for name, kind in self.open[depth:]:
+                self.count[kind] -= 1
+                self.places[name].pop()
+            del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
         if not self.count["hidden"]:

@@ -232,6 +232,11 @@ def test_main_text_beside_articles_that_are_teasers():
     assert main_text.main_text("<body><p>Our site</p><article><p>Closed today.</p></article><p>Imprint</p></body>") == "Closed today."
 
 
+def test_main_text_after_a_menu_of_unclosed_items():
+    page = f"<body><nav><ul>{'<li><a href=x>Item</a>' * 1000}</ul></nav><article><p>First.</p></article></body>"
+    assert main_text.main_text(page) == "First."
+
+
 def test_toxicity_on_held_out_texts(spark):
     rude = ["grumblefool", "nastywort", "blockhead"]  # made-up insults
     common = "and the river carries small boats past old towns where people trade bread wool salt or fish under tall trees".split()
