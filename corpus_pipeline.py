@@ -18,7 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
     """Documents that are more likely ordinary than toxic, by models learned from the labels of these documents."""
     model = toxicity.fit(docs, table(spark, source_dir, "labels"))
     score = "toxicity score"
-    return docs.withColumn(score, toxicity.toxicity(model, F.col("text"))).where(F.col(score) < 0.5).drop(score)
+    return toxicity.with_toxicity(docs, model, into=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

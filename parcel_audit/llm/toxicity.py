@@ -11,13 +11,14 @@ under the ordinary one, over a power of its number of words; a logistic curve
 turns that into the probability that a reader would mark it.
 
 All counting and smoothing is done in Spark tables that grow with the corpus.
-What goes to the executors is one array of fixed size: the log-likelihood
-ratio of each word, in 2**22 slots.
+Each word that speaks for toxicity keeps a ratio of its own. If these words are
+few enough they are broadcast; otherwise the texts' words are joined with them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,7 @@ DISCOUNT = 1.0
 SHARED_WEIGHT = 0.3  # weight of the back-off beside what the discounts hold back, for each occurrence counted
 MARGIN = 1.0  # log-likelihood ratio that a word must exceed to speak for toxicity
 LENGTH_POWER = 0.75  # between the mean (1), which loses a few insults in a long text, and the sum (0)
-SLOT_BITS = 22
+BROADCAST_WORDS = 1 << 20  # words whose ratios are broadcast, 16 bytes each; more are joined
 MAX_LABELLED = 1_000_000  # labelled documents that are learned from; their ids are broadcast
 MAX_CURVE = 50_000  # labelled documents that the logistic curve is fitted on
 
@@ -53,14 +54,8 @@ def _words(text: str) -> np.ndarray:
     return np.add.reduceat(digits, first).view(np.int64)
 
 
-def _slots(words: np.ndarray) -> np.ndarray:
-    mixed = words.view(np.uint64)
-    mixed = (mixed ^ (mixed >> np.uint64(32))) * _FACTOR
-    return (mixed >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def count_words(documents: DataFrame, text: str, label: str) -> DataFrame:
-    """word (hash), total, texts, toxic, ordinary: its occurrences, texts that show it, and occurrences in either class.
+    """word (hash), texts, toxic, ordinary: texts that show it, and its occurrences in either class.
 
     Texts whose label is null count for the back-off alone.
     """
@@ -72,45 +67,80 @@ def count_words(documents: DataFrame, text: str, label: str) -> DataFrame:
                 parts = [np.unique(_words(t), return_counts=True) for t in texts[a:b]]
                 words, at = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
                 times, of = np.concatenate([p[1] for p in parts]), np.repeat(labels[a:b], [len(p[0]) for p in parts])
-                sums = {"total": times, "texts": np.ones(len(times)), "toxic": times * (of == 1), "ordinary": times * (of == 0)}
+                sums = {"texts": np.ones(len(times)), "toxic": times * (of == 1), "ordinary": times * (of == 0)}
                 yield pd.DataFrame({"word": words} | {c: np.bincount(at, x, len(words)).astype(np.int64) for c, x in sums.items()})
 
     rows = documents.select(F.coalesce(text, F.lit("")).alias("text"), F.coalesce(label, F.lit(-1)).cast("int").alias("label"))
-    counts = rows.mapInPandas(count, "word long, total long, texts long, toxic long, ordinary long")
-    return counts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("total", "texts", "toxic", "ordinary")])
+    counts = rows.mapInPandas(count, "word long, texts long, toxic long, ordinary long")
+    return counts.groupBy("word").agg(*[F.sum(c).alias(c) for c in ("texts", "toxic", "ordinary")])
 
 
 def log_ratios(counts: DataFrame) -> DataFrame:
-    """word, weight, ratio: log of its probability in toxic over that in ordinary text; 0 if a class has no words."""
+    """word, ratio: log of its probability in toxic over that in ordinary text; 0 if a class has no words."""
     counts = save(counts, "word-counts")
     classes = ("toxic", "ordinary")
     sums = [F.sum(c).alias(c) for c in ("texts", *classes)] + [F.sum(F.least(F.col(c), F.lit(DISCOUNT))).alias(f"{c}_held") for c in classes]
     whole = counts.agg(*sums).first()
     if not whole["toxic"] or not whole["ordinary"]:
-        return counts.select("word", F.col("total").alias("weight"), F.lit(0.0).alias("ratio"))
+        return counts.select("word", F.lit(0.0).alias("ratio"))
 
     def chance(c: str) -> Column:
         held = whole[f"{c}_held"] + SHARED_WEIGHT * whole[c]
         own = F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + held * F.col("texts") / float(whole["texts"])
         return own / ((1 + SHARED_WEIGHT) * whole[c])
 
-    return counts.select("word", F.col("total").alias("weight"), (F.log(chance("toxic")) - F.log(chance("ordinary"))).alias("ratio"))
+    return counts.select("word", (F.log(chance("toxic")) - F.log(chance("ordinary"))).alias("ratio"))
 
 
+@dataclass
 class ToxicityModel:
-    """Log-likelihood ratios by slot, and the logistic curve over the length-normalised measure."""
+    """Log-likelihood ratios of all words above MARGIN, and the logistic curve over the length-normalised measure."""
+
+    ratios: DataFrame  # word, ratio
+    known: tuple[np.ndarray, np.ndarray] | None  # the same, sorted by word; None if they are too many to broadcast
+    slope: float = 1.0
+    middle: float = 0.0
+
 
-    def __init__(self, ratios: np.ndarray, slope: float = 1.0, middle: float = 0.0):
-        self.ratios, self.slope, self.middle = ratios, slope, middle
+def _measure(known: tuple[np.ndarray, np.ndarray], text: Column) -> Column:
+    """What the words' ratios exceed MARGIN by, in all, for the text's length; 0 without words."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(known)
 
-    def measure(self, text: str) -> float:
-        """What the words' ratios exceed MARGIN by, in all, for the text's length; 0 without words."""
-        words = _words(text)
-        excess = np.maximum(self.ratios[_slots(words)] - MARGIN, 0).sum(dtype=np.float64)
+    def measure(text: str) -> float:
+        (known, ratios), words = shared.value, _words(text)
+        at = np.searchsorted(known, words)
+        at[at == len(known)] = 0
+        excess = (ratios[at[known[at] == words]] - MARGIN).sum() if len(known) else 0.0
         return float(excess / max(len(words), 1) ** LENGTH_POWER)
 
-    def score(self, text: str) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * (self.measure(text) - self.middle), -30, 30))))
+    @F.pandas_udf("double")
+    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.fillna("").map(measure).astype(float)
+
+    return apply.asNondeterministic()(text)
+
+
+def _with_measure(documents: DataFrame, model: ToxicityModel, text: str, into: str) -> DataFrame:
+    """The documents with their measure in column `into`, whatever the number of words in the model."""
+    if model.known is not None:
+        return documents.withColumn(into, _measure(model.known, F.col(text)))
+    row = f"{into} row"
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows, texts = batch["row"].to_numpy(), batch["text"].tolist()
+            for a, b in slices(texts):
+                parts = [np.unique(_words(t), return_counts=True) for t in texts[a:b]]
+                sizes = [len(p[0]) for p in parts]
+                words, times = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+                yield pd.DataFrame({"row": np.repeat(rows[a:b], sizes), "word": words, "times": times, "n": np.repeat([p[1].sum() for p in parts], sizes)})
+
+    numbered = save(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    words = numbered.select(F.col(row).alias("row"), F.coalesce(text, F.lit("")).alias("text")).mapInPandas(count, "row long, word long, times long, n long")
+    excess = F.sum(F.col("times") * (F.col("ratio") - MARGIN)) / F.pow(F.max("n"), F.lit(LENGTH_POWER))
+    found = words.join(model.ratios, "word").groupBy(F.col("row").alias(row)).agg(excess.alias(into))
+    return numbered.join(found, row, "left").drop(row).fillna(0.0, [into])
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -150,36 +180,34 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     rows = documents.select(F.col(key).alias("labelled"), F.col(text).alias("text")).join(F.broadcast(save(known, "labels")), "labelled", "left")
     ratios = log_ratios(count_words(rows.withColumn("label", F.when(~F.col("curve"), F.col("label"))), "text", "label"))
 
-    def by_slot(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            yield pd.DataFrame({"slot": _slots(b["word"].to_numpy()), "weight": b["weight"], "sum": b["weight"] * b["ratio"]})
-
-    slots = ratios.mapInPandas(by_slot, "slot int, weight double, sum double").groupBy("slot")
-    found = slots.agg((F.sum("sum") / F.sum("weight")).cast("float").alias("ratio")).where(F.col("ratio") > MARGIN).toArrow()  # no other slot counts
-    table_ = np.zeros(1 << SLOT_BITS, np.float32)
-    table_[found["slot"].to_numpy()] = found["ratio"].to_numpy()
-    model = ToxicityModel(table_)
-    curve = rows.where("curve").orderBy(F.xxhash64("labelled")).select("label", _with(model, "measure", F.col("text")).alias("x"))
-    curve = curve.limit(MAX_CURVE).toArrow()
+    ratios = save(ratios.where(F.col("ratio") > MARGIN), "toxic-words")  # no other word counts
+    known = None
+    if ratios.count() <= BROADCAST_WORDS:
+        found = ratios.toArrow()
+        words, values = found["word"].to_numpy(), found["ratio"].to_numpy()
+        order = np.argsort(words)
+        known = words[order], values[order]
+    model = ToxicityModel(ratios, known)
+    curve = _with_measure(rows.where("curve").select("labelled", "label", "text"), model, "text", "x")
+    curve = curve.orderBy(F.xxhash64("labelled")).select("label", "x").limit(MAX_CURVE).toArrow()
     model.slope, model.middle = _curve(curve["x"].to_numpy(), curve["label"].to_numpy())
     return model
 
 
-def _with(model: ToxicityModel, what: str, text: Column) -> Column:
-    shared = SparkSession.getActiveSession().sparkContext.broadcast((model.ratios, model.slope, model.middle))
+def _score(model: ToxicityModel, measure: Column) -> Column:
+    return 1 / (1 + F.exp(-float(model.slope) * (measure - float(model.middle))))
 
-    @F.pandas_udf("double")
-    def apply(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        measure = getattr(ToxicityModel(*shared.value), what)
-        for texts in batches:
-            yield texts.fillna("").map(measure).astype(float)
 
-    return apply.asNondeterministic()(text)
+def toxicity(model: ToxicityModel, text: Column) -> Column:
+    """Score of a text between 0 and 1; a null text scores like an empty one. For models that can be broadcast."""
+    if model.known is None:
+        raise ValueError("The model has too many words to broadcast; use with_toxicity")
+    return _score(model, _measure(model.known, text))
 
 
-def toxicity(model: ToxicityModel, text: Column) -> Column:
-    """Score of a text between 0 and 1; a null text scores like an empty one."""
-    return _with(model, "score", text)
+def with_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
+    """The documents with the score of each text in column `into`, by a model of any size."""
+    return _with_measure(documents, model, text, into).withColumn(into, _score(model, F.col(into)))
 
 
 def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -187,5 +215,5 @@ def score_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     documents, labels = (table(spark, source_dir, t) for t in ("documents", "labels"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     model = fit(documents, labels.where(~held_out))
-    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity(model, F.col("text")).alias("score"))
+    scored = with_toxicity(documents.select("doc_id", "text"), model, into="score").select("doc_id", held_out.alias("held_out"), "score")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -259,6 +259,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(scores[400 + i] < 0.5 for i in range(4))
 
 
+def test_every_word_has_a_toxicity_of_its_own(spark, monkeypatch):
+    # A made-up insult and an ordinary word whose hashes agree in 22 mixed bits.
+    insult, plain = "grumblefool", "plain4303554"
+    texts = [" ".join([*words(60, i), *([insult] * 2 if i % 4 == 0 else [plain] * 8)]) for i in range(240)] + ODD
+    docs = frame(spark, texts)
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, toxic int")
+    scores = []
+    for most in (toxicity.BROADCAST_WORDS, 0):  # broadcast, then joined
+        monkeypatch.setattr(toxicity, "BROADCAST_WORDS", most)
+        scored = toxicity.with_toxicity(docs, toxicity.fit(docs, labels))
+        assert scored.columns == [*docs.columns, "toxicity"]
+        scores.append([r["toxicity"] for r in scored.orderBy("doc_id").collect()])
+    assert all((scores[0][i] >= 0.5) == (i % 4 == 0) for i in range(160, 240))
+    assert np.allclose(*scores)
+
+
 def test_ordinal_grades_on_held_out_texts():
     kinds = ["$$$ {} %%%", "{} - {}", "{}, and {}."]
     texts = [" ".join(kinds[i % 3].format(*words(2, 7 * i + k)) for k in range(30)) for i in range(240)]
