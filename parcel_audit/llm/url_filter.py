@@ -116,23 +116,26 @@ def judge_urls(
 
     Of the `rules` that fit, the one with the longest name wins and is named. If
     none fits, rule is null and the URL is blocked if a pattern of `otherwise`
-    fits, else allowed. A null URL, or one without `://`, is allowed.
+    fits, else allowed. For these patterns an empty path is a slash. A null URL, or one without `://`, is allowed.
     """
 
     @F.pandas_udf("struct<rule:string,verdict:string>")
-    def verdicts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def verdicts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         ranked = sorted(rules, key=lambda r: -len(r.name)) + list(otherwise)
         automaton = GlobAutomaton([r.pattern for r in ranked])
         names = np.array([r.name for r in ranked[: len(rules)]] + [None] * (len(otherwise) + 1), object)
         given = np.array([r.verdict for r in ranked] + ["allow"], object)
-        for urls in batches:
+        for urls, with_path in batches:
             fits = automaton.match(urls.tolist())
+            bare = np.flatnonzero(urls != with_path)
+            fits[bare, len(rules) :] = automaton.match(with_path.iloc[bare].tolist())[:, len(rules) :]
             first = np.where(fits.any(axis=1), fits.argmax(axis=1), len(ranked)) if ranked else np.zeros(len(urls), int)
             yield pd.DataFrame({"rule": names[first], "verdict": given[first]})
 
     host, path = host_and_path(F.col(url))
     found = pages.withColumn(into, F.struct(host.alias("host"), path.alias("path")))
-    judged = verdicts.asNondeterministic()(F.concat(F.lit("."), F.col(into)["host"], F.col(into)["path"]))
+    host, path = F.col(into)["host"], F.col(into)["path"]
+    judged = verdicts.asNondeterministic()(F.concat(F.lit("."), host, path), F.concat(F.lit("."), host, F.when(path == "", "/").otherwise(path)))
     found = found.withColumn(into, F.struct(F.col(into)["host"].alias("host"), F.col(into)["path"].alias("path"), judged.alias("by")))
     c = F.col(into)
     return found.withColumn(into, F.struct(c["host"].alias("host"), c["path"].alias("path"), c["by"]["rule"].alias("rule"), c["by"]["verdict"].alias("verdict")))

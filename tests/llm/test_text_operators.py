@@ -197,6 +197,9 @@ def test_url_rules(spark):
         "http://x.org/a.net/": (None, "allow"),
         "ftp://x.org/fr/": ("org/fr/", "allow"),
         "http://my-spam.org/": (None, "block"),
+        "http://casino.com": (None, "block"),
+        "http://casino.com?x": (None, "block"),
+        "http://a.net": (None, "allow"),
         "net/": (None, "allow"),
         "http://" + "s." * 3000 + "net/": ("net/", "block"),
     }
