@@ -61,11 +61,11 @@ class BenchmarkSuffixes:
             start += len(ws) + 1
         self.windows = {}
         for width, at in places.items():
-            keys, first, number = np.unique(_keys(self.ids, np.array(at), width), return_index=True, return_inverse=True)
+            keys, number, times = np.unique(_keys(self.ids, np.array(at), width), return_inverse=True, return_counts=True)
             items_of = [set() for _ in keys]
             for n, item in zip(number, owners[width], strict=True):
                 items_of[n].add(item)
-            self.windows[width] = keys, np.array(at)[first], items_of
+            self.windows[width] = keys, np.array(at)[np.argsort(number, kind="stable")], np.cumsum(times) - times, times, items_of
 
 
 def find_matches(texts: list[str], suffixes: BenchmarkSuffixes) -> list[tuple[int, list, set, int]]:
@@ -86,7 +86,7 @@ def find_matches(texts: list[str], suffixes: BenchmarkSuffixes) -> list[tuple[in
     edges = np.zeros(len(ids) + 1, np.int64)
     items: list[set] = [set() for _ in texts]
     longest = np.zeros(len(texts), np.int64)
-    for width, (windows, first, items_of) in suffixes.windows.items():
+    for width, (windows, everywhere, first, copies, items_of) in suffixes.windows.items():
         at = np.flatnonzero(gaps[width:] == gaps[:-width])
         if not len(at):
             continue
@@ -105,12 +105,20 @@ def find_matches(texts: list[str], suffixes: BenchmarkSuffixes) -> list[tuple[in
         owner = np.searchsorted(starts, place, "right") - 1
         for text, n in np.unique(np.stack([owner, number], 1), axis=0):
             items[text] |= items_of[n]
-        length, going = np.full(len(place), width), np.arange(len(place))
-        while len(going):
-            here, there = ids[place[going] + length[going]], suffixes.ids[first[number[going]] + length[going]]
-            going = going[(here == there) & (here > 0)]
-            length[going] += 1
-        np.maximum.at(longest, owner, length)
+        np.maximum.at(longest, owner, width)
+        pairs, copy = np.arange(len(place)), 0
+        while len(pairs):  # each turn compares with one more place of the window in the benchmark
+            a, b = place[pairs], everywhere[first[number[pairs]] + copy]
+            starts_here = (ids[a - 1] != suffixes.ids[b - 1]) | (ids[a - 1] == 0)  # else a longer match starts one word before
+            a, b, of = a[starts_here], b[starts_here], owner[pairs[starts_here]]
+            length, going = np.full(len(a), width), np.arange(len(a))
+            while len(going):
+                here, there = ids[a[going] + length[going]], suffixes.ids[b[going] + length[going]]
+                going = going[(here == there) & (here > 0)]
+                length[going] += 1
+            np.maximum.at(longest, of, length)
+            copy += 1
+            pairs = pairs[copies[number[pairs]] > copy]
     hit = np.diff(np.concatenate([[0], (np.cumsum(edges) > 0).astype(np.int8)]))
     begin, end = np.flatnonzero(hit == 1), np.flatnonzero(hit == -1)
     spans: list[list] = [[] for _ in texts]
@@ -144,9 +152,9 @@ def match_benchmark(
     A document word is hit when it lies in any occurrence of `window`
     consecutive words of an item, or of a whole item that is shorter. Null and
     empty texts have no words and no matches; items without words or without an
-    id match nothing. `longest` extends each match at the window's first place
-    in the benchmark. All columns and rows of the documents stay as they are;
-    a column already named `into` is replaced.
+    id match nothing. `longest` is the longest run of words that a text shares
+    with an item and that holds such a match. All columns and rows of the
+    documents stay as they are; a column already named `into` is replaced.
     """
     usable = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).alias("text")).dropna()
     chars = usable.agg(F.sum(F.length("text"))).first()[0] or 0

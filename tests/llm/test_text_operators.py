@@ -148,6 +148,13 @@ def test_benchmark_hits_match_brute_force(spark):
     assert decontamination.drop_contaminated(frame(spark, texts), benchmark).count() == len(texts) - 2
 
 
+def test_longest_match_is_sought_in_all_items():
+    shared, tail = words(12, 1), [f"t{i}" for i in range(20)]
+    items = [("a", " ".join([*shared, "other"])), ("b", " ".join([*shared, *tail])), ("c", " ".join(["x", *shared]))]
+    found = decontamination.find_matches([" ".join(["x", *shared, *tail[:9], "end"]), "none"], decontamination.BenchmarkSuffixes(items, 10))
+    assert [m[3] for m in found] == [21, 0]
+
+
 def test_packing_is_a_partition_of_all_tokens(spark):
     encode = tokens.Encoder()
     texts = [" ".join(words(n, n)) for n in (1, 50, 700, 701, 702, 3000)] * 3 + ODD
