@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
-from parcel_audit.llm.tables import table
+from parcel_audit.llm.tables import slices, table
 
 VOCABULARY = "byte_bpe_50k.json"
 KNOWN_WORDS = 500_000  # kept by a Python process; then it starts anew
@@ -266,13 +266,30 @@ def decode(ids: Column, folder: str | None = None) -> Column:
     return run.asNondeterministic()(ids)
 
 
+def round_trips(documents: DataFrame, key: str = "doc_id", text: str = "text", folder: str | None = None) -> DataFrame:
+    """`key`, ids and decoded (the text that the ids stand for) of every document; null counts as the empty text.
+
+    Results leave the task in slices of about PIECE_CHARS characters, so that a
+    batch of long texts doesn't have to be held as a whole.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        coder = byte_pairs(folder)
+        for batch in batches:
+            keys, texts = batch.iloc[:, 0], batch.iloc[:, 1].tolist()
+            for a, b in slices(texts, PIECE_CHARS):
+                ids = coder.encode(texts[a:b])
+                yield pd.DataFrame({key: keys[a:b].to_numpy(), "ids": ids, "decoded": [coder.decode(i) for i in ids]})
+
+    rows = documents.select(F.col(f"`{key}`").alias("key"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("text"))
+    return rows.mapInPandas(run, f"`{key}` {rows.schema['key'].dataType.simpleString()}, ids array<int>, decoded string")
+
+
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: its number of tokens and checksums of its ids and of the text decoded from them."""
-    coded = table(spark, source_dir, "documents").select("doc_id", encode(F.col("text")).alias("ids"))
-    digits = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return coded.select(
+    return round_trips(table(spark, source_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(digits, 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
