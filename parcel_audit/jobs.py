@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcel_audit.config import AuditConfig
-from parcel_audit.operators import billing, fees as fee_ops, findings, quality, staging
-from parcel_audit.operators.rating import contract_expectations, physical_truth
+from parcel_audit.operators import billing, fees as fee_ops, findings, misread_ids, quality, staging
+from parcel_audit.operators.rating import ContractLookups, contract_expectations, physical_truth
 from parcel_audit.plans import anomalies as anomaly_plan
+from parcel_audit.plans import pricing
 from parcel_audit.plans import quality_report as quality_plan
 from parcel_audit.plans import reconciliation as recon_plan
-from parcel_audit.plans import reports
+from parcel_audit.plans import reports, settlement
 from parcel_audit.session import output_dir, state_dir
 from parcel_audit.sources import marts
 from parcel_audit.sources.tables import (
@@ -94,6 +95,36 @@ def billing_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_anomalies(spark, recon_path, output_dir(spark, "billing_anomalies"))
 
 
+def publish_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the audit and release both output tables together; returns what a new reader finds of each.
+
+    They lie where ``parcel_audit.output_dir`` says, and ``read_published`` reads them.
+    """
+    place = output_dir(spark, "published_audit")
+    folder = marts.new_release(place)
+    recon = marts.store_reconciliation(recon_plan.reconciliation_table(reconciliation_rows(spark, source_dir)), f"{folder}/shipment_reconciliation")
+    marts.store_anomalies(anomaly_plan.billing_anomalies(recon), f"{folder}/billing_anomalies")
+    marts.release(spark, place, folder)
+    dollars = {"shipment_reconciliation": "total_recoverable_usd", "billing_anomalies": "recoverable_usd"}
+    parts = [
+        read_published(spark, name).agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("row_count"),
+            F.coalesce(F.sum(usd), F.lit(0)).cast("decimal(28,2)").alias("recoverable_usd"),
+        )
+        for name, usd in dollars.items()
+    ]
+    return quality.union_all(parts)
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """A table of the last published audit: shipment_reconciliation or billing_anomalies."""
+    schema = recon_plan.reconciliation_schema()
+    if name == "billing_anomalies":
+        schema = anomaly_plan.billing_anomalies(spark.createDataFrame([], schema)).schema
+    return marts.read_written(spark, output_dir(spark, "published_audit"), schema, name)
+
+
 def audit_with_overrides(
     spark: SparkSession, source_dir: str, cfg: AuditConfig | None = None
 ) -> DataFrame:
@@ -770,6 +801,49 @@ def invoice_size_estimate(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.invoice_size_estimate(staged_inputs(spark, source_dir).lines)
 
 
+# ---- settlement and contract prices ---------------------------------------------------
+
+
+def invoice_payment_approval(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of each carrier invoice to pay, to dispute and to hold for review."""
+    st, cfg = staged_inputs(spark, source_dir), _config(spark, None)
+    return settlement.invoice_payment_approval(st.lines, recon_plan.reconcile(st, cfg))
+
+
+def month_end_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Value of the freight shipped but not yet invoiced at each month end."""
+    st = staged_inputs(spark, source_dir)
+    return settlement.month_end_accrual(recon_plan.expected_packages(st), st.lines)
+
+
+def match_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which claims the carrier's credits settle, which claims are still open and which credits are unexplained."""
+    st, cfg = staged_inputs(spark, source_dir), _config(spark, None)
+    return settlement.match_credits(st.lines, recon_plan.reconcile(st, cfg))
+
+
+def overcharge_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wrong fact that explains each base-rate overcharge: weight, zone, service or a rate not yet in force."""
+    st, cfg = staged_inputs(spark, source_dir), _config(spark, None)
+    return pricing.overcharge_causes(recon_plan.reconcile(_without_fees(st), cfg), st.lookups)
+
+
+def contract_renewal_impact(spark: SparkSession, source_dir: str, proposed: Contract | None = None) -> DataFrame:
+    """What all shipped packages cost under the current contract and under a proposed one.
+
+    Without ``proposed``, the proposed contract is read from ``parcel_audit.proposed_contract_dir``.
+    """
+    st = staged_inputs(spark, source_dir)
+    proposed = proposed or load_contract(spark, spark.conf.get("parcel_audit.proposed_contract_dir"))
+    return pricing.contract_renewal_impact(st.scans, st.lookups, ContractLookups.build(proposed))
+
+
+def repair_tracking_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The package meant by invoice lines whose tracking id was misread in one character."""
+    st = staged_inputs(spark, source_dir)
+    return misread_ids.repair_tracking_ids(quality.orphan_invoice_lines(st.lines, st.scans), st.scans)
+
+
 # ---- streaming -----------------------------------------------------------------------
 
 

@@ -14,7 +14,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from parcel_audit import schemas
 
@@ -60,14 +60,25 @@ def read_table(spark: SparkSession, location: str, name: str, schema: StructType
 
 
 def read_csv_table(spark: SparkSession, path: str, name: str, schema: StructType) -> DataFrame:
-    """Read a header CSV with a pinned schema; any value that does not fit fails the job."""
-    return (
-        spark.read.schema(schema)
+    """Read a header CSV with a pinned schema; any value that does not fit its type fails the job.
+
+    That holds for values in columns that the job doesn't use, too. Amounts are read
+    with more places than their type has, since they would else be rounded silently.
+    """
+    money = [f for f in schema.fields if isinstance(f.dataType, DecimalType)]
+    wide = StructType([StructField(f.name, DecimalType(38, 18) if f in money else f.dataType) for f in schema.fields])
+    rows = (
+        spark.read.schema(wide)
         .option("header", True)
         .option("mode", "FAILFAST")
         .option("enforceSchema", False)
+        .option("columnPruning", False)
         .csv(path)
     )
+    for f in money:
+        kept = F.col(f.name).try_cast(f.dataType).eqNullSafe(F.col(f.name))
+        rows = rows.where(F.when(kept, True).otherwise(F.raise_error(f"{name}: a value of {f.name} does not fit {f.dataType.simpleString()}").cast("boolean")))
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 @dataclass(frozen=True)

@@ -113,7 +113,7 @@ def test_repeated_tracking_id_fails_the_job(spark):
         with pytest.raises(Exception, match="tracking_id repeats"):
             result.collect()
     loose = recon_plan.reconcile(recon_plan.stage(doubled, contract, KWK), KWK, unique=False)
-    assert loose.count() == sources.wms_package_scans.count()
+    assert loose.count() == len(EXPECTED)  # one row for each package, not for each scan
 
 
 def test_numbering_matches_a_window_per_id(spark, data_root):
