@@ -10,6 +10,10 @@ to what follows it. In the second pass undecided blocks inside an article are
 content. Elsewhere they take the label of the nearest decided block, content if
 two are equally near, and are boilerplate if no block is decided.
 
+Names and forms mark places as boilerplate, but may also enclose a whole page. A place
+with an article, a main heading or other parts of a page in it, and with more long text
+than all that is not marked, is such a wrapper and doesn't count.
+
 If a page marks an article and has no long content outside it, only what stands
 inside is judged. Other pages mark comments or teasers as articles.
 """
@@ -18,7 +22,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -48,7 +52,8 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN_TAGS = frozenset("script style noscript template head title svg math iframe object canvas audio video".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog button select textarea".split())
+PART_TAGS = frozenset("article main h1 nav header footer aside".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog button select textarea".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ARTICLE_TAGS = frozenset("article main".split())
 # Words in class, id or role that mark a place as something other than the article.
@@ -58,6 +63,9 @@ BOILERPLATE_NAMES = frozenset(
     comment comments disqus respond replies share sharing social related recommended widget login signup search
     complementary contentinfo""".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus respond replies".split())
+# With one of these words, a name tells about the page and not what stands in the place: has-sidebar.
+ABOUT_WORDS = frozenset("has no with without enabled disabled".split())
 _NAME = re.compile(r"[a-z]+")
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -69,6 +77,15 @@ class Block:
     boilerplate: bool
     in_article: bool
     heading: bool
+    marks: tuple[int, ...]  # numbers of the marked places around it, outermost first
+
+
+@dataclass
+class Marked:
+    """A place that its name, or being a form, marks as boilerplate."""
+
+    comments: bool
+    has_parts: bool = False
 
 
 class _Blocks(HTMLParser):
@@ -79,7 +96,9 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str]] = []  # tag, kind of place
         self.places: dict[str, list[int]] = defaultdict(list)  # by tag, where it stands in `open`
-        self.count = {"hidden": 0, "boilerplate": 0, "article": 0, "link": 0, "": 0}
+        self.count = {"hidden": 0, "boilerplate": 0, "marked": 0, "article": 0, "link": 0, "": 0}
+        self.marked: list[Marked] = []
+        self.marks: list[int] = []  # those that are open
         self.parts: list[str] = []
         self.linked = 0
         self.heading = False
@@ -87,7 +106,7 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.count["boilerplate"] > 0, self.count["article"] > 0, self.heading))
+            self.blocks.append(Block(text, self.linked, self.count["boilerplate"] > 0, self.count["article"] > 0, self.heading, tuple(self.marks)))
         self.parts, self.linked = [], 0
 
     def _kind(self, tag: str, attrs: list[tuple[str, str | None]]) -> str:
@@ -99,12 +118,19 @@ class _Blocks(HTMLParser):
             return "article"
         if tag == "a":
             return "link"
+        if tag == "form":
+            self.marked.append(Marked(False))
+            return "marked"
         if tag not in ("html", "body"):
             for name, value in attrs:
                 if name in ("hidden",) or name == "style" and value and "display:none" in value.replace(" ", "").lower():
                     return "hidden"
-                if name in ("class", "id", "role") and value and not BOILERPLATE_NAMES.isdisjoint(_NAME.findall(value.lower())):
-                    return "boilerplate"
+                if name in ("class", "id", "role") and value:
+                    names = [words for part in value.lower().split() if ABOUT_WORDS.isdisjoint(words := _NAME.findall(part))]
+                    words = {w for words in names for w in words}
+                    if not BOILERPLATE_NAMES.isdisjoint(words):
+                        self.marked.append(Marked(not COMMENT_NAMES.isdisjoint(words)))
+                        return "marked"
         return ""
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -113,8 +139,13 @@ class _Blocks(HTMLParser):
             self.heading = tag in HEADING_TAGS
         elif tag == "br":
             self.parts.append(" ")
+        if tag in PART_TAGS:
+            for mark in self.marks:
+                self.marked[mark].has_parts = True
         if tag not in VOID_TAGS:
             kind = self._kind(tag, attrs)
+            if kind == "marked":
+                self.marks.append(len(self.marked) - 1)
             self.places[tag].append(len(self.open))
             self.open.append((tag, kind))
             self.count[kind] += 1
@@ -131,6 +162,8 @@ class _Blocks(HTMLParser):
             for name, kind in self.open[depth:]:
                 self.count[kind] -= 1
                 self.places[name].pop()
+                if kind == "marked":
+                    self.marks.pop()
             del self.open[depth:]
 
     def handle_data(self, data: str) -> None:
@@ -144,6 +177,27 @@ class _Blocks(HTMLParser):
         self._end_block()
 
 
+def _settle_marks(blocks: list[Block], marked: list[Marked]) -> None:
+    """Blocks in marked places become boilerplate, unless all places around them are wrappers of the page."""
+    wrappers: set[int] = set()
+    long = [b for b in blocks if not b.boilerplate and len(b.text) >= LONG_CHARS and b.linked <= LINK_SHARE * len(b.text)]
+    while True:
+        held: Counter[int] = Counter()
+        free = 0
+        for b in long:
+            around = next((m for m in b.marks if m not in wrappers), None)
+            if around is None:
+                free += len(b.text)
+            elif marked[around].has_parts and not marked[around].comments:
+                held[around] += len(b.text)
+        found = {m for m, chars in held.items() if chars > free}
+        if not found:
+            break
+        wrappers |= found
+    for b in blocks:
+        b.boilerplate = b.boilerplate or not wrappers.issuperset(b.marks)
+
+
 def _first_pass(block: Block) -> bool | None:
     """True for content, False for boilerplate, None if the block alone doesn't tell."""
     if block.boilerplate or block.linked > LINK_SHARE * len(block.text):
@@ -183,6 +237,7 @@ def main_text(html: str) -> str:
     parser.feed(html)
     parser.close()
     blocks = parser.blocks
+    _settle_marks(blocks, parser.marked)
     labels = _first_labels(blocks)
     outside = any(label and len(b.text) >= LONG_CHARS and not b.in_article for b, label in zip(blocks, labels, strict=True))
     if any(b.in_article for b in blocks) and not outside:  # the marks tell the whole article from the rest

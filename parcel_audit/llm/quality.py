@@ -123,10 +123,11 @@ def grade_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Expected grade of every document, and whether it is more likely useful than not.
 
     Grades: 0 for text of low quality, 1 for good but toxic text, 2 for good text.
+    Ratings that lack one of the two labels are left out.
     """
     documents, labels = (table(spark, source_dir, t) for t in ("documents", "labels"))
-    toxic = F.coalesce("toxic", F.lit(0))
-    model = fit(documents, labels.select("doc_id", F.when(F.col("quality") == 0, 0).when(toxic == 1, 1).otherwise(2).alias("grade")).where(F.col("doc_id").isNotNull()))
+    known = labels.select("doc_id", "quality", "toxic").dropna()
+    model = fit(documents, known.select("doc_id", F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).otherwise(2).alias("grade")))
     graded = documents.select("doc_id", grade(model, F.col("text")).alias("g"))
     p_useful = F.coalesce(F.get("g.tails", F.lit(0)), F.lit(1.0)).alias("p_useful")
     return graded.select("doc_id", "g.expected_grade", p_useful, F.get("g.tails", F.lit(1)).alias("p_best")).withColumn("keep", F.col("p_useful") >= 0.5)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,15 +20,18 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcel_audit.llm.bpe import byte_pairs
 from parcel_audit.llm.tables import table
 
 RANKS = "byte_bpe_50k.tiktoken"
+SPECIAL = "<|endoftext|>"  # its id follows those of the ranks
+LONG_SPACE = re.compile(r"\s{100000}").search  # tiktoken fails on runs of white space that are much longer
 # The vocabulary's own split pattern.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 class Encoder:
-    """Ids of whole texts; the strings of special tokens are ordinary text.
+    """Ids of whole texts, equal to those of the tokenizers library.
 
     `folder` holds the vocabulary file; by default the environment variable
     TOKENIZER_DIR of the Python process names it.
@@ -37,10 +41,14 @@ class Encoder:
         with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encode = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._folder = folder
+        self.widths = np.zeros(len(ranks) + 1, np.int64)
         self.widths[list(ranks.values())] = [len(token) for token in ranks]
+        self.widths[-1] = len(SPECIAL)
 
     def __call__(self, text: str) -> np.ndarray:
+        if SPECIAL in text or len(text) > 100_000 and LONG_SPACE(text):
+            return byte_pairs(self._folder).encode([text])[0].astype(np.uint32)
         return np.array(self._encode(text), np.uint32)
 
 

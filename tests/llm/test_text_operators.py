@@ -185,9 +185,8 @@ def test_line_counts_add_up_and_ids_are_the_vocabularys():
     import os
 
     whole = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    whole.encode_special_tokens = True
     encoder = tokens.Encoder()
-    for text in ["", "a\n\n\n b", "one two\nthree  \n", "don't <|endoftext|> stop\r\n\té漢字🙂", " ".join(words(200, 4))]:
+    for text in ["", " " * 1_000_000 + "x\n", "a\n\n\n b", "one two\nthree  \n", "don't <|endoftext|> stop\r\n\té漢字🙂", " ".join(words(200, 4))]:
         assert encoder(text).tolist() == whole.encode(text, add_special_tokens=False).ids
         starts, counts, crossing = tokens.tokens_by_line(text, encoder)
         assert counts.sum() == len(encoder(text))
@@ -242,6 +241,22 @@ def test_main_text_beside_articles_that_are_teasers():
     assert main_text.main_text("<body><p>Our site</p><article><p>Closed today.</p></article><p>Imprint</p></body>") == "Closed today."
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        '<div class="page has-sidebar">', '<div id="content" class="no-sidebar">', '<div class="layout share-enabled">', "<form>",
+        '<form action="."><div class="nav-layout sidebar-right">',
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_wrapper_of_the_page_is_not_boilerplate(start, tag):
+    text = "The text of the page is in a place that the layout has a name for, and it is long enough."
+    around = f'<div class="sidebar">{text}</div><div class="comments"><h1>Comments</h1><p>{text * 9}</p></div><div class="cookie-notice">{text}</div>'
+    page = f"<body>{start}<{tag}><h1>Headline</h1><p>{text}</p><p>{text}</p></{tag}>{around}</body>"
+    assert main_text.main_text(page) == f"Headline\n{text}\n{text}"
+    assert main_text.main_text(f"<body><p>Hello</p>{around}</body>") in ("", "Hello")
+
+
 def test_main_text_after_a_menu_of_unclosed_items():
     page = f"<body><nav><ul>{'<li><a href=x>Item</a>' * 1000}</ul></nav><article><p>First.</p></article></body>"
     assert main_text.main_text(page) == "First."
@@ -296,6 +311,26 @@ def test_ordinal_grades_on_held_out_texts():
     assert len(quality.fit_ordinal(x[:3], np.array([1, 1, 1])).tails("a")) == 0
 
 
+def test_ratings_without_a_label_are_left_out(spark, tmp_path):
+    good, bad = "Well written words of a good text. ", "zz9 !! $$ click ## "
+    texts = [(i, (good if i % 2 else bad) * (3 + i % 5)) for i in range(60)]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    # bad texts without a label would otherwise count as the best ones
+    labels = [(i, 1 if i % 2 else 0 if i < 20 else None, 0) for i in range(60)] + [(None, 1, 1), (1, 1, None)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r["doc_id"]: r["keep"] for r in quality.grade_documents(spark, str(tmp_path)).collect()} == {i: bool(i % 2) for i in range(60)}
+
+
+def test_the_pipelines_line_stage_drops_what_nothing_is_left_of(spark):
+    import corpus_pipeline
+
+    passage = "\n".join(" ".join(words(20, i)) for i in range(5))
+    own = " ".join(words(60, 77))
+    docs = spark.createDataFrame([(1, passage, 1), (2, passage, 1), (3, f"{own}\n{passage}", 1), (4, "", 0), (5, None, None)], "doc_id long, text string, n_chars long")
+    left = {r["doc_id"]: (r["text"], r["n_chars"]) for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert left == {1: (passage, len(passage)), 3: (own, len(own)), 4: ("", 0), 5: (None, None)}
+
+
 def test_queries_on_empty_tables(spark, documents_dir, tmp_path):
     import corpus_pipeline
 
