@@ -22,8 +22,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """All documents; a passage that several share stays in the first of them only."""
-    cleaned = line_dedup.remove_repeated_passages(docs)
+    """Documents without the passages that an earlier one shows; those of which nothing is left go."""
+    before = "had text"
+    cleaned = line_dedup.remove_repeated_passages(docs.withColumn(before, F.coalesce(F.length("text") > 0, F.lit(False))))
+    cleaned = cleaned.where(~F.col(before) | (F.length("text") > 0)).drop(before)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
