@@ -2,7 +2,7 @@
 
 Both jobs keep per-tracking-id state in Spark's state store through a
 streaming aggregation (update mode), and push each micro-batch's changed keys
-into a key-addressed table. Lines are never dropped for lateness: no
+into a table of its own. Lines are never dropped for lateness: no
 watermark bounds the state, because a rebill can arrive weeks after its scan.
 """
 
@@ -16,7 +16,7 @@ from parcel_audit import schemas
 from parcel_audit.config import AuditConfig
 from parcel_audit.functions.columns import joined_sorted
 from parcel_audit.operators import staging
-from parcel_audit.streaming.tables import read_table, stream_feed, upsert, write_table
+from parcel_audit.streaming.tables import MaintainedTable, stream_feed
 
 ALERT_SCHEMA = StructType(
     [
@@ -64,9 +64,7 @@ def run_duplicate_collision_stream(
     spark: SparkSession, location: str, state_dir: str, cfg: AuditConfig
 ) -> DataFrame:
     """Maintain the duplicate-billing alert table and return it after the feeds are drained."""
-    alerts_path = f"{state_dir}/alerts"
-    if read_table(spark, alerts_path, ALERT_SCHEMA) is None:
-        write_table(spark.createDataFrame([], ALERT_SCHEMA), alerts_path, "tracking_id")
+    alerts = MaintainedTable(spark, f"{state_dir}/alerts", "tracking_id", ALERT_SCHEMA)
     counts = streamed_invoice_lines(spark, location, cfg).groupBy("tracking_id").agg(
         F.count(F.lit(1)).alias("billed_line_count"),
         F.collect_set("invoice_number").alias("invoice_set"),
@@ -82,19 +80,18 @@ def run_duplicate_collision_stream(
             joined_sorted(F.col("invoice_set")).alias("all_invoice_numbers"),
             joined_sorted(F.col("channel_set")).alias("all_source_channels"),
         ).filter((F.col("distinct_invoice_number_count") > 1) | (F.col("distinct_source_channel_count") > 1))
-        upsert(spark, alerts_path, "tracking_id", changed)
+        alerts.upsert(batch_id, changed)
 
     _run(counts, state_dir, handle)
-    return read_table(spark, alerts_path, ALERT_SCHEMA)
+    alerts.compact_if_long()
+    return alerts.read()
 
 
 def run_awaiting_invoice_stream(
     spark: SparkSession, location: str, state_dir: str, cfg: AuditConfig
 ) -> DataFrame:
     """Maintain the backlog of scanned, never-billed packages and return it after the feeds are drained."""
-    backlog_path = f"{state_dir}/backlog"
-    if read_table(spark, backlog_path, BACKLOG_SCHEMA) is None:
-        write_table(spark.createDataFrame([], BACKLOG_SCHEMA), backlog_path, "tracking_id")
+    backlog = MaintainedTable(spark, f"{state_dir}/backlog", "tracking_id", BACKLOG_SCHEMA)
     scans = staging.stage_scans(
         stream_feed(spark, location, "wms_package_scans", schemas.WMS_PACKAGE_SCANS), cfg
     ).select(
@@ -116,7 +113,8 @@ def run_awaiting_invoice_stream(
             "tracking_id", "scan.package_id", "scan.carrier_code", "scan.service_level", "scan.scan_date"
         )
         billed = batch.filter(F.col("lines") > 0).select("tracking_id")
-        upsert(spark, backlog_path, "tracking_id", waiting, deletes=billed)
+        backlog.upsert(batch_id, waiting, deletes=billed)
 
     _run(state, state_dir, handle)
-    return read_table(spark, backlog_path, BACKLOG_SCHEMA)
+    backlog.compact_if_long()
+    return backlog.read()

@@ -1,12 +1,11 @@
 """Incremental re-audit: keep the reconciliation current as billing lines stream in.
 
 The job starts from a full batch reconciliation of the scans (before any
-billing line has arrived). Each micro-batch of invoice and fee lines is
-appended to a line ledger under its batch id, so replaying a batch after a
-restart rewrites the same ledger partition instead of adding it twice. The
-tracking ids the batch touches are then re-audited from the ledger with the
-same reconciliation plan as the batch job, and their rows are upserted into
-the maintained table by tracking id. Nothing is dropped for lateness: a line
+billing line has arrived). Each micro-batch of invoice and fee lines enters a
+log of lines under its batch id, so a batch that is replayed after a restart
+counts once. The tracking ids the batch touches are then re-audited from the log with the
+same reconciliation plan as the batch job, and their rows enter the
+maintained table as changes. Nothing is dropped for lateness: a line
 landing weeks after its invoice date re-audits its package when it arrives.
 """
 
@@ -14,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from parcel_audit import schemas
 from parcel_audit.config import AuditConfig
@@ -22,99 +20,47 @@ from parcel_audit.operators import staging
 from parcel_audit.plans import reconciliation as recon_plan
 from parcel_audit.session import work_dir
 from parcel_audit.sources.tables import Contract, Sources
-from parcel_audit.streaming.tables import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    bucket_of,
-    read_table,
-    stream_feed,
-    upsert,
-    write_table,
-)
-
-LEDGER_BATCH = "batch_id"
+from parcel_audit.streaming.tables import BatchLog, MaintainedTable, stream_feed
 
 
 def _empty(spark: SparkSession, like: DataFrame) -> DataFrame:
     return spark.createDataFrame([], like.schema)
 
 
-def _ledger_schema(df: DataFrame) -> StructType:
-    return StructType(
-        list(df.schema.fields)
-        + [StructField(BUCKET, IntegerType()), StructField(LEDGER_BATCH, LongType())]
-    )
-
-
-def _append_to_ledger(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one batch's lines under (key bucket, batch id); a replayed batch rewrites its own folders."""
-    (
-        df.withColumn(BUCKET, bucket_of("tracking_id", DEFAULT_BUCKETS))
-        .withColumn(LEDGER_BATCH, F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET, LEDGER_BATCH)
-        .parquet(path)
-    )
-
-
 def run_incremental_reaudit(
     spark: SparkSession, location: str, state_dir: str, sources: Sources, contract: Contract, cfg: AuditConfig
 ) -> DataFrame:
     """Drain the billing feeds into the maintained reconciliation and return it."""
-    table_path = f"{state_dir}/reconciliation"
-    lines_path = f"{state_dir}/ledger/invoice_lines"
-    fees_path = f"{state_dir}/ledger/fee_lines"
     base = recon_plan.stage(sources, contract, cfg)
     no_lines = _empty(spark, base.lines)
     no_fees = _empty(spark, base.fees)
     initial = recon_plan.Staged(base.scans, base.edi, base.portal, no_lines, no_fees, base.lookups)
     initial_rows = recon_plan.reconciliation_table(recon_plan.reconcile(initial, cfg))
-    table_schema = initial_rows.schema
-    line_schema = _ledger_schema(no_lines)
-    fee_schema = _ledger_schema(no_fees)
-
-    def reaudit(touched: DataFrame) -> None:
-        """Recompute the rows of the touched tracking ids from the ledger and upsert them.
+    table = MaintainedTable(spark, f"{state_dir}/reconciliation", "tracking_id", initial_rows.schema)
+    line_log = BatchLog(spark, f"{state_dir}/invoice_lines", no_lines.schema)
+    fee_log = BatchLog(spark, f"{state_dir}/fee_lines", no_fees.schema)
 
-        Only the ledger buckets of the touched ids are read (partition pruning).
-        """
+    def reaudited(touched: DataFrame) -> DataFrame:
+        """The rows of the touched tracking ids, recomputed from all their lines so far."""
         work_dir(spark)
         touched = touched.checkpoint(eager=True)
-        buckets = [
-            r[BUCKET] for r in touched.select(bucket_of("tracking_id", DEFAULT_BUCKETS).alias(BUCKET)).distinct().collect()
-        ]
-
-        def history(path: str, schema: StructType) -> DataFrame:
-            return (
-                spark.read.schema(schema)
-                .parquet(path)
-                .filter(F.col(BUCKET).isin(buckets))
-                .drop(BUCKET, LEDGER_BATCH)
-            )
-
-        ledger_lines = history(lines_path, line_schema)
-        ledger_fees = history(fees_path, fee_schema)
         staged = recon_plan.Staged(
             scans=base.scans.join(touched, "tracking_id", "left_semi"),
             edi=base.edi,
             portal=base.portal,
-            lines=ledger_lines.join(touched, "tracking_id", "left_semi"),
-            fees=ledger_fees.join(touched, "tracking_id", "left_semi"),
+            lines=line_log.rows().join(touched, "tracking_id", "left_semi"),
+            fees=fee_log.rows().join(touched, "tracking_id", "left_semi"),
             lookups=base.lookups,
         )
-        upsert(spark, table_path, "tracking_id", recon_plan.reconciliation_table(recon_plan.reconcile(staged, cfg)))
+        return recon_plan.reconciliation_table(recon_plan.reconcile(staged, cfg))
 
-    current = read_table(spark, table_path, table_schema)
-    if current is None:
-        write_table(initial_rows, table_path, "tracking_id")
-        _append_to_ledger(no_lines, lines_path, -1)
-        _append_to_ledger(no_fees, fees_path, -1)
+    if not table.exists():
+        table.replace(initial_rows)
     else:
         # Packages scanned since the last run get their rows from the lines already seen.
-        new_scans = base.scans.select("tracking_id").join(current.select("tracking_id"), "tracking_id", "left_anti")
-        if new_scans.limit(1).count() > 0:
-            reaudit(new_scans)
+        new_scans = base.scans.select("tracking_id").join(table.read().select("tracking_id"), "tracking_id", "left_anti")
+        if not new_scans.isEmpty():
+            table.compact(reaudited(new_scans))
 
     edi = staging.stage_edi_invoices(stream_feed(spark, location, "edi_invoices", schemas.EDI_INVOICES), cfg)
     portal = staging.stage_portal_invoices(
@@ -136,9 +82,9 @@ def run_incremental_reaudit(
     )
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _append_to_ledger(batch.filter(F.col("line").isNotNull()).select("line.*"), lines_path, batch_id)
-        _append_to_ledger(batch.filter(F.col("fee").isNotNull()).select("fee.*"), fees_path, batch_id)
-        reaudit(batch.select("tracking_id").distinct())
+        line_log.append(batch.filter(F.col("line").isNotNull()).select("line.*"), batch_id)
+        fee_log.append(batch.filter(F.col("fee").isNotNull()).select("fee.*"), batch_id)
+        table.upsert(batch_id, reaudited(batch.select("tracking_id").distinct()))
         batch.unpersist()
 
     query = (
@@ -148,4 +94,5 @@ def run_incremental_reaudit(
         .start()
     )
     query.awaitTermination()
-    return read_table(spark, table_path, table_schema)
+    table.compact_if_long()
+    return table.read()

@@ -4,12 +4,16 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcel_audit import jobs
 from parcel_audit.config import AuditConfig
 from parcel_audit.sources.tables import load_contract, read_sources
 from parcel_audit.streaming.alerts import run_awaiting_invoice_stream, run_duplicate_collision_stream
+from parcel_audit.streaming import tables
 from parcel_audit.streaming.reaudit import run_incremental_reaudit
+from parcel_audit.streaming.tables import BatchLog, MaintainedTable
 
 STREAMED = ("edi_invoices", "portal_invoices", "accessorial_charges", "wms_package_scans")
 COLUMNS = ["tracking_id", "billed_line_count", "anomaly_codes", "total_recoverable_usd", "audit_status", "dispute_priority"]
@@ -94,18 +98,47 @@ def test_backlog_equals_awaiting_packages(spark, drained):
     assert len(results["first_backlog"]) > 0
 
 
-def test_replayed_batch_is_not_doubled(spark, small):
-    from parcel_audit.config import AuditConfig
-    from parcel_audit.operators import staging
-    from parcel_audit.sources.tables import read_sources
-    from parcel_audit.streaming.reaudit import LEDGER_BATCH, _append_to_ledger
-
-    lines = staging.stage_edi_invoices(read_sources(spark, small).edi_invoices, AuditConfig(audit_carrier_code="KWK"))
-    path = os.path.join(tempfile.mkdtemp(prefix="parcel-audit-ledger-"), "lines")
-    _append_to_ledger(lines, path, 0)
-    _append_to_ledger(lines.limit(5), path, 1)
-    # a restart replays batch 1 with the same rows
-    _append_to_ledger(lines.limit(5), path, 1)
-    stored = spark.read.parquet(path)
-    assert stored.filter(f"{LEDGER_BATCH} = 0").count() == lines.count()
-    assert stored.filter(f"{LEDGER_BATCH} = 1").count() == 5
+SCHEMA = StructType().add("id", "long").add("text", "string")
+
+
+def test_a_replayed_batch_counts_once(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), SCHEMA)
+    assert log.rows().collect() == []
+    for batch, text in [(0, "a"), (1, "b"), (1, "b again"), (2, "c")]:
+        log.append(spark.createDataFrame([(batch, text)], SCHEMA), batch)
+    assert sorted(map(tuple, log.rows().collect())) == [(0, "a"), (1, "b again"), (2, "c")]
+
+
+def test_a_stopped_update_loses_no_row(spark, tmp_path):
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, SCHEMA)
+
+    def now():
+        return dict(map(tuple, table.read().collect()))
+
+    table = MaintainedTable(spark, str(tmp_path), "id", SCHEMA)
+    assert not table.exists()
+    table.replace(rows((1, "one"), (2, "two"), (3, "three")))
+    table.upsert(0, rows((2, "changed"), (4, "new")), deletes=rows((1, "")))
+    expected = {2: "changed", 3: "three", 4: "new"}
+    assert now() == expected
+    with pytest.raises(Exception, match="made up"):  # the batch stops while it writes
+        table.upsert(1, rows((3, "x"), (4, "y")).withColumn("text", F.expr("if(id = 4, raise_error('made up'), text)")))
+    assert now() == expected
+    table.upsert(1, rows((3, "x"), (5, None)))
+    table.compact(rows((9, "scanned later")))
+    table.upsert(1, rows((3, "x"), (5, None)))  # replayed after the compaction
+    expected |= {3: "x", 5: None, 9: "scanned later"}
+    assert now() == expected
+    table.upsert(2, rows((1, "back")))
+    table.compact()
+    assert now() == expected | {1: "back"}
+
+
+def test_a_full_log_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LONG_LOG", 2)
+    table = MaintainedTable(spark, str(tmp_path), "id", SCHEMA)
+    for batch in range(4):
+        table.upsert(batch, spark.createDataFrame([(batch % 3, f"batch {batch}")], SCHEMA))
+    table.compact_if_long()
+    assert sorted(map(tuple, table.read().collect())) == [(0, "batch 3"), (1, "batch 1"), (2, "batch 2")]
