@@ -18,7 +18,7 @@ from parcel_audit.config import AuditConfig
 from parcel_audit.operators import billing, fees as fee_ops, findings, misread_ids, quality, staging
 from parcel_audit.operators.rating import ContractLookups, contract_expectations, physical_truth
 from parcel_audit.plans import anomalies as anomaly_plan
-from parcel_audit.plans import pricing
+from parcel_audit.plans import history, pricing
 from parcel_audit.plans import quality_report as quality_plan
 from parcel_audit.plans import reconciliation as recon_plan
 from parcel_audit.plans import reports, settlement
@@ -385,9 +385,7 @@ def _package_billing(st: recon_plan.Staged) -> DataFrame:
 
 def billed_charges_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Billed reality per distinct tracking id among the invoice lines."""
-    st = staged_inputs(spark, source_dir)
-    all_lines = billing.rollup_shipment_billing(_lines_with_fees(st)).select("tracking_id", "unauthorized_accessorial_all_lines_usd")
-    return _package_billing(st).join(all_lines, "tracking_id")
+    return _package_billing(staged_inputs(spark, source_dir))
 
 
 def select_primary_line(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -417,7 +415,7 @@ def rollup_shipment_billing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def effective_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _package_billing(_without_fees(staged_inputs(spark, source_dir))).select(
+    return billing.effective_delivery(staged_inputs(spark, source_dir).lines).select(
         "tracking_id",
         "primary_delivery_timestamp",
         "first_delivery_timestamp",
@@ -816,6 +814,22 @@ def month_end_accrual(spark: SparkSession, source_dir: str) -> DataFrame:
     return settlement.month_end_accrual(recon_plan.expected_packages(st), st.lines)
 
 
+def duplicate_origins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each later line of a package was re-sent, repeated, rebilled or adjusts the bill."""
+    st = staged_inputs(spark, source_dir)
+    return settlement.duplicate_origins(st.lines, st.scans)
+
+
+def audit_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dated version of each package's audit result."""
+    return history.audit_history(staged_inputs(spark, source_dir), _config(spark, None))
+
+
+def dispute_filings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which dollars to claim from the carrier on which day."""
+    return history.dispute_filings(audit_history(spark, source_dir))
+
+
 def match_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which claims the carrier's credits settle, which claims are still open and which credits are unexplained."""
     st, cfg = staged_inputs(spark, source_dir), _config(spark, None)

@@ -215,6 +215,17 @@ def billing_columns(address_type: str, cass_validated: str) -> dict[str, Column]
     return out
 
 
+def _fees_if_unauthorized() -> dict[str, Column]:
+    """Fees of an invoice group, once for each of its lines, by the condition that would authorize them."""
+    conditions = {
+        "fees_if_not_residential": f"e.rule = '{fee_ops.RULE_RESIDENTIAL}'",
+        "fees_if_validated": f"e.rule = '{fee_ops.RULE_NOT_CASS_VALIDATED}'",
+        "fees_never_authorized": f"coalesce(e.rule NOT IN {fee_ops.AUTHORIZATION_RULES}, true)",
+    }
+    amounts = "aggregate(filter(fee_codes, e -> {}), CAST(0 AS DECIMAL(28,2)), (n, e) -> CAST(n + coalesce(e.amount, 0) AS DECIMAL(28,2)))"
+    return {name: F.expr(f"CAST(line_count * {amounts.format(condition)} AS DECIMAL(28,2))") for name, condition in conditions.items()}
+
+
 def package_billing(
     lines: DataFrame, fees: DataFrame, tariff: DataFrame, scan_facts: DataFrame
 ) -> DataFrame:
@@ -224,7 +235,8 @@ def package_billing(
     of scanned packages; ids without a scan have NULL facts, so their conditional
     fees are unauthorized.
     """
-    groups = invoice_groups(lines, fee_ops.summarize_fee_codes(fees, tariff))
+    by_condition = _fees_if_unauthorized()
+    groups = invoice_groups(lines, fee_ops.summarize_fee_codes(fees, tariff)).withColumns(by_condition)
     facts = scan_facts.select(
         "tracking_id",
         F.struct("dest_address_type", "is_dest_address_cass_validated").alias("point"),
@@ -238,18 +250,38 @@ def package_billing(
     merged = (
         group_rows.unionByName(fact_rows)
         .groupBy("tracking_id")
-        .agg(*package_billing_aggregates(), F.first("point", ignorenulls=True).alias("point"))
+        .agg(*package_billing_aggregates(), F.first("point", ignorenulls=True).alias("point"), *[F.sum(c).alias(c) for c in by_condition])
         .filter(F.col("billed_line_count") > 0)
     )
     cols = billing_columns("point.dest_address_type", "point.is_dest_address_cass_validated")
+    residential = F.coalesce(F.col("point.dest_address_type") == fee_ops.RESIDENTIAL_ADDRESS, F.lit(False))
+    not_validated = F.coalesce(~F.col("point.is_dest_address_cass_validated"), F.lit(False))
+    unauthorized = (
+        F.col("fees_never_authorized")
+        + F.when(residential, 0).otherwise(F.col("fees_if_not_residential"))
+        + F.when(not_validated, 0).otherwise(F.col("fees_if_validated"))
+    )
     return merged.select(
         "tracking_id",
         *[expr.alias(name) for name, expr in cols.items()],
+        unauthorized.cast(schemas.AMOUNT).alias("unauthorized_accessorial_all_lines_usd"),
         "max_billed_weight_lbs",
         "first_delivery_timestamp",
     )
 
 
+def effective_delivery(lines: DataFrame) -> DataFrame:
+    """Delivery time of each billed package: the primary line's, else the earliest on any line."""
+    first = lines.groupBy("tracking_id").agg(F.min(line_struct()).alias("line"), F.min("delivery_timestamp").alias("first_delivery_timestamp"))
+    primary = F.col("line.delivery_timestamp")
+    return first.select(
+        "tracking_id",
+        primary.alias("primary_delivery_timestamp"),
+        "first_delivery_timestamp",
+        F.coalesce(primary, "first_delivery_timestamp").alias("actual_delivery_timestamp"),
+    )
+
+
 def attach_invoice_fees(lines: DataFrame, rollup: DataFrame) -> DataFrame:
     """Every invoice line with the fee rollup of its own (tracking id, invoice number).
 

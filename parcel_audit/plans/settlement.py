@@ -86,6 +86,32 @@ def month_end_accrual(packages: DataFrame, lines: DataFrame) -> DataFrame:
     ).where("scans > 0").drop("scans")
 
 
+def duplicate_origins(lines: DataFrame, scans: DataFrame) -> DataFrame:
+    """Where each line after a package's first comes from: the first rule that an earlier line meets.
+
+    RESENT: the same record. REPEATED: the same invoice, channel, date and amounts.
+    REBILLED: the same base rate. Otherwise the line is ADJUSTED. The earliest line of
+    each group of equals is the original, so no two lines need to be compared.
+    """
+    numbered = billing.sequence_billing(lines).join(scans.select("tracking_id").distinct(), "tracking_id", "left_semi")
+    line = F.struct(F.col("billing_sequence").alias("sequence"), F.col("invoice_line_id").alias("line_id"))
+    same = {
+        "RESENT": ["invoice_line_id"],
+        "REPEATED": ["source_channel", "invoice_number", "invoice_date", "billed_base_rate_usd", "billed_total_usd"],
+        "REBILLED": ["billed_base_rate_usd"],
+    }
+    rows = numbered.repartition("tracking_id")  # serves all three groupings
+    for rule, columns in same.items():
+        first = F.min(line).over(W.partitionBy("tracking_id", *columns))
+        usable = F.col("billed_base_rate_usd") != 0 if rule == "REBILLED" else F.lit(True)
+        rows = rows.withColumn(rule, F.when(usable & (first["sequence"] < F.col("billing_sequence")), first["line_id"]))
+    origin = F.coalesce(*[F.when(F.col(rule).isNotNull(), rule) for rule in same], F.lit("ADJUSTED"))
+    return rows.where("billing_sequence > 1").select(
+        "tracking_id", "billing_sequence", "invoice_line_id", "invoice_number", "billed_total_usd",
+        origin.alias("origin"), F.coalesce(*same).alias("original_line_id"),
+    )
+
+
 def match_credits(lines: DataFrame, recon: DataFrame) -> DataFrame:
     """Which credit settles which claim of its package, what is still open and what no claim explains.
 

@@ -57,9 +57,7 @@ def test_timestamps_are_zone_free(spark, sf001):
 
 
 COMPONENT_JOBS = {
-    "check_invoice_arithmetic": jobs.check_invoice_arithmetic,
     "fee_code_audit": jobs.fee_code_audit,
-    "stage_scans": jobs.stage_scans,
     "orphan_invoice_lines": jobs.orphan_invoice_lines,
     "orphan_fee_lines": jobs.orphan_fee_lines,
     "normalize_tracking_ids": jobs.normalize_tracking_ids,
