@@ -18,7 +18,7 @@ from parcel_audit.config import AuditConfig
 from parcel_audit.operators import billing, fees as fee_ops, findings, misread_ids, quality, staging
 from parcel_audit.operators.rating import ContractLookups, contract_expectations, physical_truth
 from parcel_audit.plans import anomalies as anomaly_plan
-from parcel_audit.plans import history, pricing
+from parcel_audit.plans import forecast, history, pricing
 from parcel_audit.plans import quality_report as quality_plan
 from parcel_audit.plans import reconciliation as recon_plan
 from parcel_audit.plans import reports, settlement
@@ -836,6 +836,12 @@ def match_credits(spark: SparkSession, source_dir: str) -> DataFrame:
     return settlement.match_credits(st.lines, recon_plan.reconcile(st, cfg))
 
 
+def predict_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the carrier will charge for packages scanned from the forecast's first day on."""
+    st = staged_inputs(spark, source_dir)
+    return forecast.predict_charges(recon_plan.expected_packages(st), st.lines)
+
+
 def overcharge_causes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The wrong fact that explains each base-rate overcharge: weight, zone, service or a rate not yet in force."""
     st, cfg = staged_inputs(spark, source_dir), _config(spark, None)
