@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from parcel_audit.llm.tables import save, slices, table
 
 WINDOW = 10
-BLOCK_CHARS = 64_000_000  # of benchmark text sent to the executors at once
+BLOCK_CHARS = 8_000_000  # of benchmark text sent to the executors at once; its suffixes take some 250 MB of a Python process
 
 # ASCII letters are lower-cased, other ASCII characters but digits part words.
 _FOLD = bytes(

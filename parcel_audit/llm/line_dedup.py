@@ -27,6 +27,7 @@ from parcel_audit.llm.exact_dedup import content_keys
 from parcel_audit.llm.tables import save, table
 
 PASSAGE_CHARS = 200
+LINES_AT_ONCE = 4096  # of a long text; what is cut out of it to find passages is held for so many lines only
 
 
 def _lines(text: Column) -> Column:
@@ -54,8 +55,14 @@ def chunk_places(text: Column, passage_chars: int = PASSAGE_CHARS) -> Column:
     have fewer without their first line or without their last.
     """
     # The first characters from each line's start on, as many as a passage needs: their line breaks tell where it ends.
-    heads = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(rf"(?<![^\n])(?=((?s:.{{{passage_chars}}})))[^\n]*"), F.lit(1))
-    ends = F.transform(heads, lambda head, first: first + F.size(F.split(head, "\n", -1)) - 1)
+    def ends(lines: Column, start: Column) -> Column:
+        some = F.array_join(F.slice(lines, start + 1, LINES_AT_ONCE + passage_chars), "\n")
+        heads = F.regexp_extract_all(some, F.lit(rf"(?<![^\n])(?=((?s:.{{{passage_chars}}})))[^\n]*"), F.lit(1))
+        return F.transform(F.slice(heads, 1, LINES_AT_ONCE), lambda head, i: start + i + F.size(F.split(head, "\n", -1)) - 1)
+
+    def all_ends(lines: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.size(lines) - 1, F.lit(LINES_AT_ONCE))
+        return F.struct(F.flatten(F.transform(starts, lambda start: ends(lines, start))).alias("ends"), F.size(lines).alias("n_lines"))
 
     def runs(known: Column) -> Column:
         def from_line(end: Column, first: Column) -> Column:
@@ -64,7 +71,7 @@ def chunk_places(text: Column, passage_chars: int = PASSAGE_CHARS) -> Column:
 
         return F.flatten(F.transform(known["ends"], from_line))
 
-    return _once(F.struct(ends.alias("ends"), F.size(_lines(text)).alias("n_lines")), runs)
+    return _once(_once(_lines(text), all_ends), runs)
 
 
 def _joined(places: Column) -> Column:
@@ -111,14 +118,14 @@ def remove_repeated_passages(
         def keys(content: Column, seed: int = seed, bits: int = key_bits) -> list[Column]:
             return [k.alias(n) for k, n in zip(content_keys(content, seed, bits), ("k1", "k2"), strict=True)]
 
-        def contents(text: Column, places: Column, keys: Callable[[Column], list[Column]] = keys) -> Column:
-            """Each chunk as the hashes of its lines."""
+        def chunks_of(text: Column, places: Column, use: Callable[[Column], list[Column]], keys: Callable[[Column], list[Column]] = keys) -> Column:
+            """Each chunk's place and what `use` makes of the hashes of its lines."""
             hashes = F.transform(_lines(text), lambda line: F.struct(*keys(line)))
-            return _once(F.struct(hashes.alias("lines"), places.alias("places")), lambda c: F.transform(c["places"], lambda p: F.struct(p.alias("at"), _slice(c["lines"], p).alias("lines"))))
+            return _once(F.struct(hashes.alias("lines"), places.alias("places")), lambda c: F.transform(c["places"], lambda p: F.struct(p.alias("at"), *use(_slice(c["lines"], p)))))
 
         # Outer generators: from others Spark infers a filter that would cut every text a second time.
-        spots = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.explode_outer(contents(F.col(text), chunk_places(F.col(text), passage_chars))).alias("chunk"))
-        hashed = save(spots.where("chunk is not null").select("id", "text_hash", "chunk.at", *keys(F.col("chunk.lines"))), "chunk-hashes")
+        spots = documents.select(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), F.explode_outer(chunks_of(F.col(text), chunk_places(F.col(text), passage_chars), keys)).alias("chunk"))
+        hashed = save(spots.where("chunk is not null").select("id", "text_hash", "chunk.*"), "chunk-hashes")
         repeated = hashed.groupBy("k1", "k2").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
         places = hashed.join(save(repeated, "repeated-hashes"), ["k1", "k2"])
         later = F.when(~place.eqNullSafe(F.col("first")), F.col("at"))
@@ -129,7 +136,7 @@ def remove_repeated_passages(
 
         repeats = marked.where(F.col(marks).isNotNull()).select(F.col(text).alias("text"), F.col(marks).alias("marks"))
         lines = _once(_lines(F.col("text")), lambda lines: F.flatten(F.transform(F.col("marks.shown"), lambda run: _slice(lines, run))))
-        chunks = F.transform(contents(F.col("text"), F.col("marks.all")), lambda chunk: chunk["lines"])
+        chunks = F.transform(chunks_of(F.col("text"), F.col("marks.all"), lambda lines: [lines.alias("lines")]), lambda chunk: chunk["lines"])
         compared = [repeats.select(F.explode_outer(c).alias("content")).select(*keys(F.col("content")), "content") for c in (lines, chunks)]
         if all(c.distinct().groupBy("k1", "k2").count().where("count > 1").isEmpty() for c in compared):
             break

@@ -117,6 +117,18 @@ def test_no_shared_run_of_short_lines_is_left(spark):
     assert {line for t in out.values() for line in (t or "").split("\n")} >= {line for lines in before for line in lines}
 
 
+def test_long_texts_of_short_lines(spark, monkeypatch):
+    passage = "\n".join(str(i) for i in range(1000, 1060))
+    lines = [str(i) for i in range(40_000)]
+    texts = ["\n".join(lines), "\n".join([*map(str, range(-300, 0)), passage, "end"])]
+    left = sorted(map(tuple, line_dedup.remove_repeated_passages(frame(spark, texts)).select("doc_id", "text").collect()))
+    assert left == [(0, texts[0]), (1, "\n".join([*map(str, range(-300, 0)), "end"]))]
+    # the places of passages don't depend on how many lines are looked at together
+    places = frame(spark, [texts[1], "a\n" * 500, "x" * 300]).select("doc_id", line_dedup.chunk_places(F.col("text")).alias("p")).collect()
+    monkeypatch.setattr(line_dedup, "LINES_AT_ONCE", 7)
+    assert frame(spark, [texts[1], "a\n" * 500, "x" * 300]).select("doc_id", line_dedup.chunk_places(F.col("text")).alias("p")).collect() == places
+
+
 def test_chunks_are_the_text(spark):
     texts = ["\n".join(" ".join(words(n % 9, n + i)) for n in range(40)) for i in range(5)] + ODD
     cut = line_dedup.cut_into_chunks(frame(spark, texts), "text", "chunks").select("text", "chunks").collect()
