@@ -12,23 +12,17 @@ from parcel_audit.plans import reconciliation as recon_plan
 
 
 def test_config_from_session(spark):
-    keys = {
-        "parcel_audit.weight_variance_tolerance_lbs": "0.50",
-        "parcel_audit.sla_grace_minutes": "0",
-        "parcel_audit.audit_carrier_code": "TRL",
-    }
-    for k, v in keys.items():
-        spark.conf.set(k, v)
-    try:
-        cfg = AuditConfig.from_spark_conf(spark)
-    finally:
-        for k in keys:
-            spark.conf.unset(k)
+    session = spark.newSession()  # so that the other tests keep their settings
+    session.conf.unset("parcel_audit.audit_carrier_code")
+    assert AuditConfig.from_spark_conf(session) == AuditConfig()
+    session.conf.set("parcel_audit.weight_variance_tolerance_lbs", "0.50")
+    session.conf.set("parcel_audit.sla_grace_minutes", "0")
+    session.conf.set("parcel_audit.audit_carrier_code", "TRL")
+    cfg = AuditConfig.from_spark_conf(session)
     assert cfg.weight_variance_tolerance_lbs == Decimal("0.50")
     assert cfg.sla_grace_minutes == 0
     assert cfg.audit_carrier_code == "TRL"
     assert cfg.base_rate_variance_tolerance_usd == Decimal("0.05")
-    assert AuditConfig.from_spark_conf(spark) == AuditConfig()
     with pytest.raises(TypeError):
         AuditConfig(fuel_variance_tolerance_usd=0.25)
 
