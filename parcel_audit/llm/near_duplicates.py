@@ -6,6 +6,13 @@ hashes. At a Jaccard similarity s the smallest hashes of both sets together are
 shared with probability s each, so twelve of them miss a link at 0.8 with a
 chance of about 4 in a billion; sets of up to twelve shingles are never missed.
 
+A passage that very many texts show, like a licence notice, would make them all
+meet. Hashes that more than GROUP_ROWS classes have among their smallest are
+common, and a class takes its twelve from the others. It meets at common hashes
+too only if they are over a third of its smallest: then most of its similarity to
+another text may come from such passages. The chance to miss a link at 0.8 between
+texts with common passages is a few in a million.
+
 Classes that share such a hash form a group. Each group is joined through a
 signature tree: its leaves are bitmaps of shingle hashes with the size of the
 set, its inner nodes are combined by OR and hold the range of sizes. Both sides
@@ -30,7 +37,8 @@ from parcel_audit.llm.tables import save, table
 
 WORDS = 5
 PERCENT = 80
-SMALLEST = 12
+SMALLEST = 24  # hashes kept of each set
+MEETINGS = 12  # of these, the hashes at which it meets others
 GROUP_ROWS = 2048  # of a block; a task joins two blocks at most
 PAIRS_AT_ONCE = 1 << 15
 
@@ -140,9 +148,22 @@ def shingle_classes(documents: DataFrame, key: str, text: str, words: int) -> Da
     return _rows(documents, key, text).mapInPandas(run, "id long, version long, n long, digest binary, smallest array<long>")
 
 
+def _meeting_hashes(classes: DataFrame) -> DataFrame:
+    """id, hash: the hashes at which a class meets others, with as few common ones as can be."""
+    hashes = classes.select("id", F.explode("smallest").alias("hash"))
+    common = save(hashes.groupBy("hash").count().where(F.col("count") > GROUP_ROWS).select("hash"), "common-hashes")
+    common = hashes.join(common, "hash").groupBy("id").agg(F.collect_set("hash").alias("common"))
+    sets = classes.select("id", "smallest").join(common, "id", "left")
+    sets = sets.withColumn("common", F.coalesce("common", F.expr("cast(array() as array<long>)")))
+    sets = sets.withColumn("rare", F.array_except("smallest", "common"))
+    also = F.when(3 * F.size("common") > F.size("smallest"), F.array_intersect(F.slice("smallest", 1, MEETINGS), "common"))
+    at = F.concat(F.slice("rare", 1, MEETINGS), F.coalesce(also, F.expr("cast(array() as array<long>)")))
+    return sets.select("id", F.explode(at).alias("hash"))
+
+
 def _meetings(classes: DataFrame) -> DataFrame:
     """id, task: in which tasks a class is compared; groups with the same members are one."""
-    hashes = save(classes.select("id", F.explode("smallest").alias("hash")), "smallest-hashes")
+    hashes = save(_meeting_hashes(classes), "meeting-hashes")
     groups = hashes.groupBy("hash").agg(
         F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("y")
     )

@@ -73,6 +73,21 @@ def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
     assert {r["component_id"] for r in got} == {0}
 
 
+def test_a_passage_in_every_text_does_not_make_all_meet(spark, monkeypatch):
+    passage = words(14, 1)
+    bases = [words(70, 1000 + i, 5000) for i in range(150)]
+    texts = [" ".join([*b[:30], *passage, *b[30:]]) for b in bases]
+    texts += [" ".join([*b[:30], *passage, *b[30:-2], "changed", "end"]) for b in bases[:40]]
+    texts += [" ".join([*passage, f"tail{i}"]) for i in range(30)]  # little but the passage
+    monkeypatch.setattr(near_duplicates, "GROUP_ROWS", 20)
+    docs = frame(spark, texts)
+    classes = near_duplicates.shingle_classes(docs, "doc_id", "text", near_duplicates.WORDS)
+    tasks = {r["id"]: r["count"] for r in near_duplicates._meetings(classes).groupBy("id").count().collect()}
+    assert max(tasks.get(i, 0) for i in range(190)) <= near_duplicates.MEETINGS
+    got = {r["id"]: r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert got == {i: i if i < 150 else i - 150 if i < 190 else 190 for i in range(220)}
+
+
 def test_components_of_a_long_chain(spark):
     pairs = [(i, i + 1) for i in range(30)] + [(50, 51), (52, 51), (7, 7), (None, 3)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(pairs, "a long, b long")).collect()}
