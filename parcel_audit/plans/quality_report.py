@@ -10,6 +10,9 @@ distributed job, and the NULL counts of one relation share a single pass.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ from parcel_audit.operators.rating import BASIS_ACTUAL, BASIS_DIMENSIONAL, contr
 from parcel_audit.operators.recovery import AUDIT_STATUSES, DISPUTE_PRIORITIES
 from parcel_audit.plans import anomalies as anomaly_plan
 from parcel_audit.plans import reconciliation as recon_plan
-from parcel_audit.session import run_dir
+from parcel_audit.session import run_dir, work_dir
 from parcel_audit.sources.tables import Contract, Sources
 
 # Accepted values of the purchased service and the delivery address type.
@@ -182,18 +185,28 @@ def _sum_rows(df: DataFrame, col: str) -> DataFrame:
     return df.agg(F.coalesce(F.sum(col), F.lit(0)).alias("failures"))
 
 
-def _by_column(df: DataFrame, check_type: str, relation: str, columns: list[str], counts: DataFrame) -> DataFrame:
-    """One row for each declared column; `counts` has those with failures, and is no longer than the declaration."""
-    declared = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return declared.join(F.broadcast(counts), "column_name", "left").select(
-        F.concat_ws(".", F.lit(check_type), F.lit(relation), F.col("column_name")).alias("check_name"),
-        F.lit(check_type).alias("check_type"),
-        F.lit(relation).alias("relation"),
+def _failures(counts: DataFrame, relation: str, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """One row for each (check type, column, name of its count) from the single row of counts."""
+    # Built as SQL text: one call per relation instead of several per column.
+    pairs = ", ".join(
+        f"struct('{kind}' AS check_type, '{column}' AS column_name, CAST(`{count}` AS BIGINT) AS failures)"
+        for kind, column, count in checks
+    )
+    return counts.selectExpr(f"inline(array({pairs}))").selectExpr(
+        f"concat_ws('.', check_type, '{relation}', column_name) AS check_name",
+        "check_type",
+        f"'{relation}' AS relation",
         "column_name",
-        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("failures"),
+        "failures",
     )
 
 
+def _by_column(offending: DataFrame, check_type: str, relation: str, columns: list[str]) -> DataFrame:
+    """One row for each declared column, with the number of rows that name it in `offending`."""
+    counts = offending.agg(*[F.expr(f"count_if(column_name = '{c}') AS `{c}`") for c in columns])
+    return _failures(counts, relation, [(check_type, c, c) for c in columns])
+
+
 def relation_checks(relation: str, df: DataFrame) -> list[DataFrame]:
     """All declared column checks of one relation in two passes.
 
@@ -204,7 +217,6 @@ def relation_checks(relation: str, df: DataFrame) -> list[DataFrame]:
     """
     unique, not_null, accepted = DECLARED[relation]
     parts = []
-    # Built as SQL text: one call per relation instead of several per column.
     offending: list[str] = []
     aggregates = [f"count_if({c} IS NULL) AS `null:{c}`" for c in unique + not_null]
     for column, values in accepted.items():
@@ -212,43 +224,15 @@ def relation_checks(relation: str, df: DataFrame) -> list[DataFrame]:
         bad = f"CASE WHEN {column} IS NOT NULL AND CAST({column} AS STRING) NOT IN ({listed}) THEN CAST({column} AS STRING) END"
         offending.append(f"struct('{column}' AS column_name, {bad} AS value)")
     counts = df.agg(*[F.expr(a) for a in aggregates])
-    checks = [("not_null", c, f"null:{c}") for c in unique + not_null]
-    pairs = ", ".join(
-        f"struct('{kind}' AS check_type, '{column}' AS column_name, CAST(`{alias}` AS BIGINT) AS failures)"
-        for kind, column, alias in checks
-    )
-    parts.append(
-        counts.selectExpr(f"inline(array({pairs}))").selectExpr(
-            f"concat_ws('.', check_type, '{relation}', column_name) AS check_name",
-            "check_type",
-            f"'{relation}' AS relation",
-            "column_name",
-            "failures",
-        )
-    )
+    parts.append(_failures(counts, relation, [("not_null", c, f"null:{c}") for c in unique + not_null]))
     if accepted:
         found = df.selectExpr(f"inline(array({', '.join(offending)}))").filter("value IS NOT NULL").distinct()
-        parts.append(_by_column(df, "accepted_values", relation, list(accepted), found.groupBy("column_name").count()))
+        parts.append(_by_column(found, "accepted_values", relation, list(accepted)))
     if unique:
-        values = df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                        for c in unique
-                    ]
-                )
-            ).alias("v")
-        ).select("v.*")
-        repeated = (
-            values.filter(F.col("value").isNotNull())
-            .groupBy("column_name", "value")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .filter(F.col("n") > 1)
-            .groupBy("column_name")
-            .count()
-        )
-        parts.append(_by_column(df, "unique", relation, unique, repeated))
+        pairs = ", ".join(f"struct('{c}' AS column_name, CAST({c} AS STRING) AS value)" for c in unique)
+        values = df.selectExpr(f"inline(array({pairs}))").filter("value IS NOT NULL")
+        repeated = values.groupBy("column_name", "value").count().filter("count > 1")
+        parts.append(_by_column(repeated, "unique", relation, unique))
     return parts
 
 
@@ -259,6 +243,38 @@ def _saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _derived_relations(st: recon_plan.Staged, cfg: AuditConfig) -> dict[str, DataFrame]:
+    """The relations that take joins and aggregations, each computed and written once.
+
+    Those that don't build on each other are written at the same time, so the
+    short last tasks of one leave no core idle.
+    """
+
+    def expectations() -> dict[str, DataFrame]:
+        truth = _saved(physical_truth(st.scans, st.lookups), "physical-truth")
+        expected = _saved(contract_expectations(truth, st.lookups), "expectations")
+        return {"package_physical_truth": truth, "contract_expectations": expected}
+
+    def fees() -> dict[str, DataFrame]:
+        ruled = fee_ops.authorize_fees(st.fees, st.lookups.tariff, st.scans)
+        return {"rollup_fees": _saved(fee_ops.rollup_fees(ruled), "fees")}
+
+    def charges() -> dict[str, DataFrame]:
+        billed = billing.package_billing(st.lines, st.fees, st.lookups.tariff, st.scans)
+        return {"billed_charges": _saved(billed, "billed-charges")}
+
+    def outputs() -> dict[str, DataFrame]:
+        recon = _saved(recon_plan.reconciliation_table(recon_plan.reconcile(st, cfg, unique=False)), "reconciliation")
+        return {"shipment_reconciliation": recon, "billing_anomalies": _saved(anomaly_plan.billing_anomalies(recon), "anomalies")}
+
+    spark = st.scans.sparkSession
+    work_dir(spark)  # a local session makes its folder on first use: once, not in each thread
+    steps = [expectations, fees, charges, outputs]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return {name: df for step in running for name, df in step.result().items()}
+
+
 def quality_report(sources: Sources, contract: Contract, cfg: AuditConfig) -> DataFrame:
     """Failures of every declared check.
 
@@ -268,11 +284,8 @@ def quality_report(sources: Sources, contract: Contract, cfg: AuditConfig) -> Da
     computed with one row for each tracking id.
     """
     st = recon_plan.stage(sources, contract, cfg)
-    truth = physical_truth(st.scans, st.lookups)
-    expected = _saved(contract_expectations(truth, st.lookups), "expectations")
-    recon = _saved(recon_plan.reconciliation_table(recon_plan.reconcile(st, cfg, unique=False)), "reconciliation")
-    anomalies = _saved(anomaly_plan.billing_anomalies(recon), "anomalies")
-    ruled = fee_ops.authorize_fees(st.fees, st.lookups.tariff, st.scans)
+    saved = _derived_relations(st, cfg)
+    recon, anomalies = saved["shipment_reconciliation"], saved["billing_anomalies"]
     relations: dict[str, DataFrame] = {
         **dict(sources.items()),
         **dict(contract.items()),
@@ -281,12 +294,7 @@ def quality_report(sources: Sources, contract: Contract, cfg: AuditConfig) -> Da
         "stage_portal_invoices": st.portal,
         "unify_invoice_lines": st.lines,
         "stage_fee_lines": st.fees,
-        "package_physical_truth": truth,
-        "contract_expectations": expected,
-        "rollup_fees": fee_ops.rollup_fees(ruled),
-        "billed_charges": billing.package_billing(st.lines, st.fees, st.lookups.tariff, st.scans),
-        "shipment_reconciliation": recon,
-        "billing_anomalies": anomalies,
+        **saved,
     }
     parts: list[DataFrame] = []
     for relation, df in relations.items():
