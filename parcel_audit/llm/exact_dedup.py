@@ -1,10 +1,11 @@
 """Exact deduplication by deterministic block naming.
 
-Texts are cut into blocks of fixed size. The distinct blocks are sorted and
-numbered; each document becomes a short sequence of block names. Neighbouring
-names are then paired and the distinct pairs numbered again, until one name is
-left. Two documents have the same name and number of blocks exactly when their
-texts are equal.
+Texts are cut into blocks of fixed size. The distinct blocks are sorted by their
+keys and numbered; each document becomes a short sequence of block names.
+Neighbouring names are then paired and the distinct pairs sorted and numbered
+again, until one name is left. Two documents have the same name and number of
+blocks exactly when their texts are equal. A name is a place in the sort order over
+all tasks, so the same documents get the same names in every run.
 
 Block contents move through one shuffle, combined on the map side first.
 Everywhere else a block travels as a 128-bit key, and a check proves that no
@@ -15,12 +16,13 @@ documents share is split by adaptive execution like any other skewed join key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcel_audit.llm.tables import save, table
 
 BLOCK_BYTES = 4096
+PLACE_BITS = 33  # of monotonically_increasing_id, those that number the rows of a task
 
 
 def _blocks(size: int) -> Column:
@@ -30,8 +32,14 @@ def _blocks(size: int) -> Column:
 
 
 def _numbered(distinct: DataFrame, by: list[str], step: str) -> DataFrame:
-    """Integer names for distinct rows, in sort order within each partition."""
-    return save(distinct.sortWithinPartitions(*by).withColumn("name", F.monotonically_increasing_id()).drop("block"), step)
+    """Integer names for distinct rows: their places, from 0, in the sort order over all tasks."""
+    rows = save(distinct.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("place", F.monotonically_increasing_id()), step)
+    task = F.shiftright("place", PLACE_BITS)
+    before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(task.alias("task")).count()  # one row for each task
+    starts = sizes.select("task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+    name = F.col("start") + F.col("place") - F.shiftleft("task", PLACE_BITS)
+    return rows.withColumn("task", task).join(F.broadcast(starts), "task").select(*by, name.alias("name"))
 
 
 def content_keys(block: Column, seed: int, bits: int) -> list[Column]:
@@ -55,7 +63,7 @@ def name_documents(documents: DataFrame, text: str = "text", block_bytes: int =
     while True:
         pieces = cut.select(F.explode_outer("pieces").alias("block"))
         k1, k2 = content_keys(F.col("block"), seed, key_bits)
-        names = _numbered(pieces.select(k1.alias("k1"), k2.alias("k2"), "block").distinct(), ["block"], "block-names")
+        names = _numbered(pieces.select(k1.alias("k1"), k2.alias("k2"), "block").distinct().drop("block"), ["k1", "k2"], "block-names")
         if names.groupBy("k1", "k2").count().where("count > 1").isEmpty():
             break
         seed += 1

@@ -40,6 +40,16 @@ def test_exact_names_match_equality_even_when_keys_clash(spark):
         assert len(groups) == len({t or "" for t in texts})
 
 
+def test_exact_names_are_the_same_in_every_run(spark):
+    texts = [*ODD, *[" ".join(words(n, n)) for n in range(1, 600, 40)]]
+
+    def names(documents):
+        named = exact_dedup.name_documents(documents)
+        return {r["document"]["doc_id"]: (r["blocks"], r["name"]) for r in named.collect()}
+
+    assert names(frame(spark, texts).repartition(1)) == names(frame(spark, texts).repartition(7, "doc_id"))
+
+
 def test_near_duplicates_match_brute_force(spark):
     texts = list(ODD)
     for seed in range(12):
