@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from parcel_audit import schemas
 from parcel_audit.functions.columns import zero_if_null
-from parcel_audit.operators import fees as fee_ops
 from parcel_audit.operators.recovery import ANOMALY_DETECTED, CLEAN
 
 TOP_RECOVERABLE_LIMIT = 100
@@ -232,10 +231,6 @@ def invoice_size_estimate(lines: DataFrame) -> DataFrame:
     )
 
 
-def rule_fees(fees: DataFrame, tariff: DataFrame, scans: DataFrame) -> DataFrame:
-    return fee_ops.authorize_fees(fees, tariff, scans)
-
-
 def late_delivery_by_lane(recon: DataFrame) -> DataFrame:
     """Late guaranteed deliveries and refunds per origin warehouse, destination ZIP3 and service.
 
