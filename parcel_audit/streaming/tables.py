@@ -30,11 +30,13 @@ LONG_LOG = 20  # changes after which a table is compacted
 def stream_feed(spark: SparkSession, location: str, name: str, schema: StructType) -> DataFrame:
     """Stream the files of one feed, ``<location>/<name>.parquet`` (a file or a folder of files).
 
-    Files are taken one per micro-batch in arrival order, and each file's rows
-    in file order.
+    A run takes all files that have arrived since the last one as one micro-batch, however
+    many they are. Each micro-batch has a cost of its own (a commit for each partition of the
+    state, a look at the log of earlier lines), so a batch for each file would make a backlog
+    of many files slow.
     """
     path = f"{location.rstrip('/')}/{name}.parque[t]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(path)
+    return spark.readStream.schema(schema).parquet(path)
 
 
 class BatchLog:

@@ -98,6 +98,26 @@ def test_backlog_equals_awaiting_packages(spark, drained):
     assert len(results["first_backlog"]) > 0
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, small):
+    """A copy of the small tables whose feeds have arrived as six files each."""
+    root = tempfile.mkdtemp(prefix="parcel-audit-many-")
+    for name in os.listdir(small):
+        if name.endswith(".parquet"):
+            files = 6 if name[: -len(".parquet")] in STREAMED else 1
+            spark.read.parquet(os.path.join(small, name)).repartition(files).write.parquet(os.path.join(root, name))
+    return root
+
+
+def _batches(state):
+    return len([name for name in os.listdir(f"{state}/checkpoint/commits") if name.isdigit()])
+
+
+def test_backlog_takes_all_arrived_files_at_once(spark, many_files, tmp_path):
+    run_awaiting_invoice_stream(spark, many_files, str(tmp_path), AuditConfig(audit_carrier_code="KWK"))
+    assert _batches(tmp_path) == 1
+
+
 SCHEMA = StructType().add("id", "long").add("text", "string")
 
 
