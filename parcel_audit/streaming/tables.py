@@ -101,8 +101,10 @@ class MaintainedTable:
         rows = self._log.rows(base)
         if not changes:
             return rows.select(self.columns)
-        others = F.struct(*[c for c in (*self.columns, DELETED) if c != self.key])
-        last = self._log.rows(changes).groupBy(self.key).agg(F.max_by(others, BATCH).alias("last")).select(self.key, "last.*")
+        last = self._log.rows(changes)
+        if len(changes) > 1:  # within one batch, a key changes once
+            others = F.struct(*[c for c in (*self.columns, DELETED) if c != self.key])
+            last = last.groupBy(self.key).agg(F.max_by(others, BATCH).alias("last")).select(self.key, "last.*")
         kept = rows.join(last.select(self.key), self.key, "left_anti")
         return kept.select(self.columns).unionByName(last.where(f"not {DELETED}").select(self.columns))
 

@@ -118,6 +118,11 @@ def test_backlog_takes_all_arrived_files_at_once(spark, many_files, tmp_path):
     assert _batches(tmp_path) == 1
 
 
+def test_alerts_take_all_arrived_files_at_once(spark, many_files, tmp_path):
+    run_duplicate_collision_stream(spark, many_files, str(tmp_path), AuditConfig(audit_carrier_code="KWK"))
+    assert _batches(tmp_path) == 1
+
+
 SCHEMA = StructType().add("id", "long").add("text", "string")
 
 
