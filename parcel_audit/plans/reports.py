@@ -15,8 +15,6 @@ from parcel_audit.functions.columns import zero_if_null
 from parcel_audit.operators.recovery import ANOMALY_DETECTED, CLEAN
 
 TOP_RECOVERABLE_LIMIT = 100
-# Relative standard deviation of the distinct-package estimate per invoice.
-INVOICE_SIZE_RSD = 0.01
 # Accuracy of the weight-variance quantiles: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -212,22 +210,20 @@ def fuel_week_audit(recon: DataFrame) -> DataFrame:
 
 
 def invoice_size_estimate(lines: DataFrame) -> DataFrame:
-    """Lines, dollars and an estimate of distinct packages per invoice number.
+    """Lines, dollars and distinct packages per invoice number.
 
-    The distinct count is a HyperLogLog++ sketch merged map-side, so a bulk
-    invoice holding a large share of all lines never gathers its ids in one task.
+    Most invoice numbers bill few packages, so lines are summed per package and
+    invoice first and then counted; a sketch for each of very many invoices would
+    take far more memory. Both steps combine map-side, so a bulk invoice holding a
+    large share of all lines never gathers its ids in one task.
     """
-    agg = lines.groupBy("invoice_number").agg(
-        F.count(F.lit(1)).alias("billed_lines"),
-        F.sum("billed_total_usd").alias("billed_total"),
-        F.approx_count_distinct("tracking_id", INVOICE_SIZE_RSD).alias("approx"),
-        F.count("tracking_id").alias("keyed_lines"),
+    packages = lines.groupBy("invoice_number", "tracking_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("billed_total_usd").alias("usd")
     )
-    return agg.select(
-        "invoice_number",
-        "billed_lines",
-        zero_if_null("billed_total", "decimal(22,2)").alias("billed_total_usd"),
-        F.least(F.col("approx"), F.col("keyed_lines")).cast("long").alias("approx_packages"),
+    return packages.groupBy("invoice_number").agg(
+        F.sum("lines").alias("billed_lines"),
+        zero_if_null(F.sum("usd"), "decimal(22,2)").alias("billed_total_usd"),
+        F.count("tracking_id").alias("approx_packages"),
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from parcel_audit import jobs
 from parcel_audit.config import AuditConfig
+from parcel_audit.plans import reports
 from parcel_audit.sources.views import register_views
 
 
@@ -60,3 +61,11 @@ def test_base_rate_drift_totals(spark, sf001):
     assert drift.agg(F.sum("billed_above_card")).collect()[0][0] == above
     weekdays = {r[0] for r in drift.select(F.dayofweek("invoice_week_start")).distinct().collect()}
     assert weekdays <= {2}
+
+
+def test_invoice_sizes_are_exact_for_large_invoices(spark):
+    lines = spark.range(20_000).selectExpr(
+        "concat('I', id % 5) AS invoice_number", "concat('T', id div 10) AS tracking_id", "CAST(1 AS decimal(12,2)) AS billed_total_usd"
+    )
+    found = {r.invoice_number: tuple(r)[1:] for r in reports.invoice_size_estimate(lines).collect()}
+    assert found == {f"I{i}": (4000, Decimal("4000.00"), 2000) for i in range(5)}
