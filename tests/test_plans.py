@@ -34,3 +34,9 @@ def test_result_independent_of_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert base == other
+
+
+def test_history_repeats_only_what_the_verdict_needs(spark, sf001):
+    plan = _plan(jobs.audit_history(spark, sf001))
+    assert "is_gsr_eligible" in plan
+    assert "origin_warehouse" not in plan
