@@ -55,6 +55,14 @@ def test_quality_report_counts_faults_it_meets(spark):
     assert sum(n for name, n in failures.items() if name.endswith("rate_card_overlaps")) == 1
 
 
+def test_relations_are_written_with_the_columns_their_checks_read(spark):
+    sources, contract = build(spark)
+    relations = quality_report._derived_relations(recon_plan.stage(sources, contract, KWK), KWK)
+    for name in ("contract_expectations", "rollup_fees", "billed_charges"):
+        unique, not_null, accepted = quality_report.DECLARED[name]
+        assert set(relations[name].columns) == {*unique, *not_null, *accepted}
+
+
 def test_dispute_batches_add_up(spark):
     sources, contract = build(spark)
     claims = anomalies.attach_claim_context(recon_plan.reconcile(recon_plan.stage(sources, contract, KWK), KWK))
