@@ -123,6 +123,12 @@ def test_alerts_take_all_arrived_files_at_once(spark, many_files, tmp_path):
     assert _batches(tmp_path) == 1
 
 
+def test_reaudit_takes_all_arrived_files_at_once(spark, many_files, tmp_path):
+    sources, contract = read_sources(spark, many_files), load_contract(spark, many_files)
+    run_incremental_reaudit(spark, many_files, str(tmp_path), sources, contract, AuditConfig(audit_carrier_code="KWK"))
+    assert _batches(tmp_path) == 1
+
+
 SCHEMA = StructType().add("id", "long").add("text", "string")
 
 
