@@ -19,26 +19,20 @@ from parcel_audit.config import AuditConfig
 from parcel_audit.operators import staging
 from parcel_audit.plans import reconciliation as recon_plan
 from parcel_audit.session import work_dir
+from parcel_audit.sources.marts import assert_unique
 from parcel_audit.sources.tables import Contract, Sources
 from parcel_audit.streaming.tables import BatchLog, MaintainedTable, stream_feed
 
 
-def _empty(spark: SparkSession, like: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], like.schema)
-
-
 def run_incremental_reaudit(
     spark: SparkSession, location: str, state_dir: str, sources: Sources, contract: Contract, cfg: AuditConfig
 ) -> DataFrame:
     """Drain the billing feeds into the maintained reconciliation and return it."""
     base = recon_plan.stage(sources, contract, cfg)
-    no_lines = _empty(spark, base.lines)
-    no_fees = _empty(spark, base.fees)
-    initial = recon_plan.Staged(base.scans, base.edi, base.portal, no_lines, no_fees, base.lookups)
-    initial_rows = recon_plan.reconciliation_table(recon_plan.reconcile(initial, cfg))
+    initial_rows = recon_plan.reconciliation_table(recon_plan.reconcile_unbilled(base, cfg))
     table = MaintainedTable(spark, f"{state_dir}/reconciliation", "tracking_id", initial_rows.schema)
-    line_log = BatchLog(spark, f"{state_dir}/invoice_lines", no_lines.schema)
-    fee_log = BatchLog(spark, f"{state_dir}/fee_lines", no_fees.schema)
+    line_log = BatchLog(spark, f"{state_dir}/invoice_lines", base.lines.schema)
+    fee_log = BatchLog(spark, f"{state_dir}/fee_lines", base.fees.schema)
 
     def reaudited(touched: DataFrame) -> DataFrame:
         """The rows of the touched tracking ids, recomputed from all their lines so far."""
@@ -55,6 +49,7 @@ def run_incremental_reaudit(
         return recon_plan.reconciliation_table(recon_plan.reconcile(staged, cfg))
 
     if not table.exists():
+        assert_unique(base.scans, "tracking_id")
         table.replace(initial_rows)
     else:
         # Packages scanned since the last run get their rows from the lines already seen.

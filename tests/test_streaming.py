@@ -1,6 +1,7 @@
 import os
 import shutil
 import tempfile
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from parcel_audit import jobs
 from parcel_audit.config import AuditConfig
+from parcel_audit.plans import reconciliation as recon_plan
+from parcel_audit.sources.marts import DuplicateKey
 from parcel_audit.sources.tables import load_contract, read_sources
 from parcel_audit.streaming.alerts import run_awaiting_invoice_stream, run_duplicate_collision_stream
 from parcel_audit.streaming import tables
@@ -129,6 +132,25 @@ def test_reaudit_takes_all_arrived_files_at_once(spark, many_files, tmp_path):
     assert _batches(tmp_path) == 1
 
 
+def test_packages_before_any_line_equal_the_batch_without_lines(spark, small):
+    cfg = AuditConfig(audit_carrier_code="KWK")
+    st = recon_plan.stage(read_sources(spark, small), load_contract(spark, small), cfg)
+    found = recon_plan.reconcile_unbilled(st, cfg)
+    expected = recon_plan.reconcile(replace(st, lines=st.lines.limit(0), fees=st.fees.limit(0)), cfg)
+    assert found.schema.simpleString() == expected.schema.simpleString()
+    assert found.count() > 0
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reaudit_writes_nothing_when_a_scan_repeats(spark, small, tmp_path):
+    sources, contract = read_sources(spark, small), load_contract(spark, small)
+    doubled = replace(sources, wms_package_scans=sources.wms_package_scans.union(sources.wms_package_scans.limit(1)))
+    with pytest.raises(DuplicateKey):
+        run_incremental_reaudit(spark, small, str(tmp_path), doubled, contract, AuditConfig(audit_carrier_code="KWK"))
+    assert os.listdir(tmp_path) == []
+
+
 SCHEMA = StructType().add("id", "long").add("text", "string")
 
 
