@@ -44,10 +44,16 @@ def check_not_null(df: DataFrame, relation: str, columns: list[str]) -> DataFram
 
 
 def check_unique(df: DataFrame, relation: str, column: str) -> DataFrame:
-    """(relation, column_name, value, occurrences) for non-NULL values seen more than once."""
+    """(relation, column_name, value, occurrences) for non-NULL values seen more than once.
+
+    Nearly all values are unique, so they are first counted by a hash. Only values whose
+    hash repeats are then counted as text, which keeps long values out of the large count.
+    """
+    values = df.select(F.col(column).cast("string").alias("value")).filter(F.col("value").isNotNull())
+    hashed = values.withColumn("hash", F.xxhash64("value"))
+    repeated = hashed.groupBy("hash").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("hash")
     return (
-        df.select(F.col(column).cast("string").alias("value"))
-        .filter(F.col("value").isNotNull())
+        hashed.join(repeated, "hash", "left_semi")
         .groupBy("value")
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .filter(F.col("occurrences") > 1)

@@ -89,3 +89,10 @@ def test_checks_find_planted_faults(spark):
     nulls = {r["column_name"]: r["null_rows"] for r in quality.check_not_null(
         recon, "shipment_reconciliation", ["contract_base_rate_usd", "tracking_id"]).collect()}
     assert nulls == {"contract_base_rate_usd": 1, "tracking_id": 0}
+
+
+def test_repeated_values_are_found_through_a_count_of_short_hashes(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("a",), ("a ",), (None,), (None,), ("",), ("",)], "id string")
+    found = quality.check_unique(rows, "made_up", "id")
+    assert sorted(map(tuple, found.collect())) == [("made_up", "id", "", 2), ("made_up", "id", "a", 2)]
+    assert "HashAggregate(keys=[hash" in found._jdf.queryExecution().executedPlan().toString()
