@@ -1,6 +1,9 @@
 """Plan shape of the reconciliation: the properties it relies on to scale."""
 
+from audit_cases import Feeds, contract
 from parcel_audit import jobs
+from parcel_audit.config import AuditConfig
+from parcel_audit.plans import history
 from parcel_audit.plans import reconciliation as recon_plan
 
 
@@ -40,3 +43,13 @@ def test_history_repeats_only_what_the_verdict_needs(spark, sf001):
     plan = _plan(jobs.audit_history(spark, sf001))
     assert "is_gsr_eligible" in plan
     assert "origin_warehouse" not in plan
+
+
+def test_history_moves_packages_and_lines_no_more_often_than_the_reconciliation(spark):
+    feeds = Feeds()
+    feeds.scan("A"); feeds.edi_line("A"); feeds.portal_line("A")
+    cfg = AuditConfig(audit_carrier_code="KWK")
+    st = recon_plan.stage(feeds.sources(spark), contract(spark), cfg)
+    plan = _plan(history.dispute_filings(history.audit_history(st, cfg)))
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "SortMergeJoin" not in plan
